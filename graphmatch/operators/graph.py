@@ -166,9 +166,10 @@ def residual_edges(
     edge side are split by skew-join handling.
     """
     k = _k(keys)
-    return edges.join(
+    kept = edges.join(
         removed.select(*k, F.col("id").alias("src")), [*k, "src"], "left_anti"
     ).join(removed.select(*k, F.col("id").alias("dst")), [*k, "dst"], "left_anti")
+    return kept.select(*edges.columns)
 
 
 def merge_matchings(*parts: DataFrame) -> DataFrame:
@@ -177,3 +178,132 @@ def merge_matchings(*parts: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+def degree_histogram(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """``(keys, degree, n_vertices)``: how many vertices have each degree."""
+    return (
+        degrees(edges, keys)
+        .groupBy(*_k(keys), "degree")
+        .agg(F.count(F.lit(1)).alias("n_vertices"))
+    )
+
+
+def top_hub_vertices(
+    edges: DataFrame, n: int = 10, keys: Sequence[str] = GRAPH_KEYS
+) -> DataFrame:
+    """The ``n`` highest-degree vertices per graph: ``(keys, rank_no, id, degree, share)``.
+
+    Ranked by degree descending, then id ascending.  ``share`` is the degree
+    over all edge ends of the graph.  The row-number filter lets Spark keep
+    only the first ``n`` rows of each graph in every map task before the
+    shuffle, so a huge graph never sorts all its vertices in one task.
+    """
+    from pyspark.sql import Window
+
+    k = _k(keys)
+    deg = degrees(edges, keys)
+    w = Window.partitionBy(*k).orderBy(F.col("degree").desc(), F.col("id").asc())
+    top = deg.withColumn("rank_no", F.row_number().over(w)).where(F.col("rank_no") <= n)
+    ends = edges.groupBy(*k).agg((2 * F.count(F.lit(1))).alias("ends"))
+    return top.join(ends, k).select(
+        *k,
+        F.col("rank_no").cast("int").alias("rank_no"),
+        "id",
+        "degree",
+        (F.col("degree") / F.col("ends")).alias("share"),
+    )
+
+
+def edge_anomaly_report(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Per graph counts of loops, exact repeats and multiply-listed pairs.
+
+    One aggregation by oriented pair collects, per pair, its rows and whether
+    it occurs in each orientation; a second, tiny one sums per graph.
+    """
+    k = _k(keys)
+    per_pair = (
+        edges.select(
+            *k,
+            F.least("src", "dst").alias("u"),
+            F.greatest("src", "dst").alias("v"),
+            (F.col("src") <= F.col("dst")).alias("forward"),
+        )
+        .groupBy(*k, "u", "v")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.col("forward").cast("int")).alias("fwd"),
+            F.max((~F.col("forward")).cast("int")).alias("bwd"),
+        )
+    )
+    loop = F.col("u") == F.col("v")
+    return per_pair.groupBy(*k).agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.sum(F.when(loop, F.col("n")).otherwise(0)).cast("bigint").alias("n_loops"),
+        (F.sum("n") - F.sum(F.col("fwd") + F.col("bwd"))).cast("bigint").alias("n_exact_repeats"),
+        F.count(F.when(~loop, F.lit(1))).cast("bigint").alias("n_pairs"),
+        F.count(F.when(~loop & (F.col("n") >= 2), F.lit(1))).cast("bigint").alias("n_multi_pairs"),
+        F.count(F.when(~loop & (F.col("fwd") + F.col("bwd") == 2), F.lit(1)))
+        .cast("bigint")
+        .alias("n_both_orientations"),
+    )
+
+
+def graph_profile(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """One row per graph: sizes, loops, degree statistics and density."""
+    k = _k(keys)
+    rows = edges.groupBy(*k).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("src") == F.col("dst"), F.lit(1))).alias("n_loops"),
+    )
+    pairs = candidate_pairs(edges, keys).groupBy(*k).agg(F.count(F.lit(1)).alias("n_edges"))
+    deg = degrees(edges, keys).groupBy(*k).agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.min("degree").alias("min_degree"),
+        F.max("degree").alias("max_degree"),
+    )
+    n_v = F.col("n_vertices")
+    return (
+        rows.join(deg, k)
+        .join(pairs, k, "left")
+        .select(
+            *k,
+            n_v.cast("bigint").alias("n_vertices"),
+            F.col("n_rows").cast("bigint").alias("n_rows"),
+            F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("n_edges"),
+            F.col("n_loops").cast("bigint").alias("n_loops"),
+            F.col("min_degree").cast("bigint").alias("min_degree"),
+            F.col("max_degree").cast("bigint").alias("max_degree"),
+            (2.0 * F.col("n_rows") / n_v).alias("mean_degree"),
+            F.when(
+                n_v >= 2,
+                F.coalesce("n_edges", F.lit(0)) / (n_v.cast("double") * (n_v - 1) / 2.0),
+            ).alias("density"),
+        )
+    )
+
+
+def rank_edges(scored_ranked: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Dense 1-based positions per graph from a sorted, id-stamped candidate set.
+
+    ``scored_ranked`` holds ``(keys, u, v, rank, part)`` where ``rank`` grows
+    with the sort order and ``part`` is the sorted partition the row sits in
+    (both taken right after the sort, and materialized).  Rows of one graph
+    inside one partition are contiguous, so a row's position is the number of
+    that graph's rows in earlier partitions plus its offset in its own one.
+    Only the small per-partition counts are windowed.
+    """
+    from pyspark.sql import Window
+
+    k = _k(keys)
+    counts = scored_ranked.groupBy(*k, "part").agg(
+        F.count(F.lit(1)).alias("n"), F.min("rank").alias("first_rank")
+    )
+    before = Window.partitionBy(*k).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    return scored_ranked.join(offsets, [*k, "part"]).select(
+        *k,
+        "u",
+        "v",
+        (F.col("offset") + F.col("rank") - F.col("first_rank") + 1).cast("bigint").alias("rank_no"),
+    )

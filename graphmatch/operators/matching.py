@@ -66,7 +66,8 @@ class MatchingRun:
     keys: tuple[str, ...] = field(default=GRAPH_KEYS)
 
 
-def _persist(df: DataFrame) -> DataFrame:
+def persist(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -90,10 +91,36 @@ def match_round(live: DataFrame, keys: Sequence[str], key: Column, prefer: str,
     )
 
 
-def drop_touching(live: DataFrame, accepted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Candidates with neither endpoint in an accepted pair."""
+def broadcast_row_limit(spark) -> int:
+    """Rows of ``(keys, id)`` that fit the session's broadcast threshold.
+
+    The matched set of a round is broadcast only when its counted size is
+    below this bound; larger sets take the shuffled join.
+    """
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    text = str(raw).strip().lower()
+    units = {"k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30, "b": 1}
+    factor = 1
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            factor, text = units[suffix], text[: -len(suffix)]
+            break
+    limit = int(float(text) * factor)
+    return max(limit, 0) // 32
+
+
+def drop_touching(
+    live: DataFrame, accepted: DataFrame, keys: Sequence[str], broadcast: bool = False
+) -> DataFrame:
+    """Candidates with neither endpoint in an accepted pair.
+
+    With ``broadcast`` the matched vertices are shipped to every task and both
+    anti-joins run inside the scan of ``live``; otherwise both sides shuffle.
+    """
     k = list(keys)
     ends = accepted.select(*k, F.explode(F.array("u", "v")).alias("id"))
+    if broadcast:
+        ends = F.broadcast(ends)
     return live.join(ends.withColumnRenamed("id", "u"), [*k, "u"], "left_anti").join(
         ends.withColumnRenamed("id", "v"), [*k, "v"], "left_anti"
     )
@@ -107,45 +134,66 @@ def run_rounds(
     max_rounds: int | None = None,
     start_round: int = 0,
     on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
+    checkpoint_every: int = 3,
 ) -> MatchingRun:
     """Run matching rounds until no candidate is left (or ``max_rounds``).
 
-    ``candidates`` holds ``(keys, u, v, ...)``; ``key_for_round(r)`` gives the
-    order key of round index ``r`` (0-based); ``prefer`` is ``"min"`` or
-    ``"max"``.  ``on_round(r, accepted, live)`` is called after each round with
-    the checkpointed results, e.g. to persist them for a later resume.
+    ``candidates`` holds ``(keys, u, v, ...)`` and should already be
+    checkpointed; ``key_for_round(r)`` gives the order key of round index
+    ``r`` (0-based); ``prefer`` is ``"min"`` or ``"max"``.
+
+    Each round's accepted pairs are checkpointed (they are small: a matching)
+    and counted.  Removing their vertices from the live candidates is a
+    broadcast anti-join when the count fits the broadcast threshold, stacked
+    on the last checkpoint of the live set, which is re-checkpointed every
+    ``checkpoint_every`` rounds or right after a shuffled removal.  A round
+    that accepts nothing means no candidate was left, since the best
+    remaining candidate of a graph always wins.
+
+    ``on_round(r, accepted, live)`` is called after each round; when given,
+    the live set is checkpointed every round so the callback sees it
+    materialized (e.g. to persist it for a later resume).
     """
     k = list(keys)
+    spark = candidates.sparkSession
+    limit = broadcast_row_limit(spark)
+    every = 1 if on_round is not None else max(1, checkpoint_every)
     live = candidates
     accepted_parts: list[DataFrame] = []
     remaining_parts: list[DataFrame] = []
     r = start_round
+    stacked = 0
     capped = False
-    spark = candidates.sparkSession
-    if live.isEmpty():
-        empty = spark.createDataFrame([], _pairs_schema(candidates, k))
-        return MatchingRun(empty, _progress(empty, [], k), 0, False, tuple(k))
     while True:
         if max_rounds is not None and r >= max_rounds:
-            capped = True
+            capped = not live.isEmpty()
+            break
+        accepted = persist(match_round(live, k, key_for_round(r), prefer, r + 1))
+        n_accepted = accepted.count()
+        if n_accepted == 0:
             break
-        accepted = _persist(match_round(live, k, key_for_round(r), prefer, r + 1))
-        live = _persist(drop_touching(live, accepted, k))
+        small = 2 * n_accepted <= limit
+        live = drop_touching(live, accepted, k, broadcast=small)
+        stacked = stacked + 1 if small else every
+        if stacked >= every:
+            live = persist(live)
+            stacked = 0
         accepted_parts.append(accepted)
         remaining_parts.append(
-            live.groupBy(*k).agg(F.count(F.lit(1)).alias("remaining")).withColumn(
-                "round_no", F.lit(r + 1).cast("int")
-            )
+            live.groupBy(*k)
+            .agg(F.count(F.lit(1)).alias("remaining"))
+            .withColumn("round_no", F.lit(r + 1).cast("int"))
         )
         if on_round is not None:
             on_round(r, accepted, live)
         r += 1
-        if live.isEmpty():
-            break
     if capped:
         message = f"candidates remain after {max_rounds} rounds; the matching may not be maximal"
         log.warning(message)
         warnings.warn(message, RuntimeWarning, stacklevel=2)
+    if not accepted_parts:
+        empty = spark.createDataFrame([], _pairs_schema(candidates, k))
+        return MatchingRun(empty, _progress(empty, [], k), 0, capped, tuple(k))
     pairs = _union(accepted_parts)
     return MatchingRun(pairs, _progress(pairs, remaining_parts, k), r - start_round, capped, tuple(k))
 
@@ -204,7 +252,13 @@ def greedy_rank(scored: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFram
     """
     k = list(keys)
     ordered = scored.orderBy(*k, "priority", "tie", "u", "v")
-    return ordered.select(*k, "u", "v", F.monotonically_increasing_id().alias("rank"))
+    return ordered.select(
+        *k,
+        "u",
+        "v",
+        F.monotonically_increasing_id().alias("rank"),
+        F.spark_partition_id().alias("part"),
+    )
 
 
 def greedy_from_scores(
@@ -213,7 +267,7 @@ def greedy_from_scores(
     on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
 ) -> MatchingRun:
     """Greedy matching of scored candidates ``(keys, u, v, priority, tie)``."""
-    ranked = _persist(greedy_rank(scored, keys))
+    ranked = persist(greedy_rank(scored, keys)).select(*keys, "u", "v", "rank")
     return run_rounds(ranked, keys, lambda r: F.col("rank"), "min", on_round=on_round)
 
 
@@ -255,7 +309,7 @@ def luby_from_pairs(
     seed (to run several seeds as separate graphs of one job).
     """
     seed_value = F.col(seed) if isinstance(seed, str) else seed
-    live = _persist(pairs.select(*keys, "u", "v"))
+    live = persist(pairs.select(*keys, "u", "v"))
     return run_rounds(
         live,
         keys,
@@ -321,3 +375,49 @@ def summarize(pairs: DataFrame, graphs: DataFrame, keys: Sequence[str], algorith
         F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
         F.coalesce("rounds", F.lit(0)).cast("int").alias("rounds"),
     )
+
+
+# ------------------------------------------------------------ comparisons
+
+
+def partners(pairs: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """``(keys, id, partner, round_no)`` for every matched vertex."""
+    k = list(keys)
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("u").alias("id"), F.col("v").alias("partner")),
+            F.struct(F.col("v").alias("id"), F.col("u").alias("partner")),
+        )
+    )
+    return pairs.select(*k, ends.alias("e"), "round_no").select(*k, "e.id", "e.partner", "round_no")
+
+
+def compare_pair_sets(
+    first: DataFrame, second: DataFrame, graphs: DataFrame, keys: Sequence[str] = GRAPH_KEYS
+) -> DataFrame:
+    """Pair-level overlap of two matchings per graph.
+
+    ``(keys, first_size, second_size, common, first_only, second_only,
+    covered_both)``; ``graphs`` lists the graphs to report (zeros when a graph
+    has no pairs).
+    """
+    k = list(keys)
+    a = first.select(*k, "u", "v", F.lit(1).alias("in_a"))
+    b = second.select(*k, "u", "v", F.lit(1).alias("in_b"))
+    both = a.join(b, [*k, "u", "v"], "full")
+    pair_stats = both.groupBy(*k).agg(
+        F.count("in_a").alias("first_size"),
+        F.count("in_b").alias("second_size"),
+        F.count(F.when(F.col("in_a").isNotNull() & F.col("in_b").isNotNull(), 1)).alias("common"),
+        F.count(F.when(F.col("in_b").isNull(), 1)).alias("first_only"),
+        F.count(F.when(F.col("in_a").isNull(), 1)).alias("second_only"),
+    )
+    va = first.select(*k, F.explode(F.array("u", "v")).alias("id"))
+    vb = second.select(*k, F.explode(F.array("u", "v")).alias("id"))
+    covered = va.join(vb, [*k, "id"]).groupBy(*k).agg(F.count(F.lit(1)).alias("covered_both"))
+    cols = ["first_size", "second_size", "common", "first_only", "second_only", "covered_both"]
+    return (
+        graphs.join(pair_stats, k, "left")
+        .join(covered, k, "left")
+        .select(*k, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols])
+    )
