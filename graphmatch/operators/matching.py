@@ -57,6 +57,7 @@ class MatchingRun:
     ``progress``: ``(keys, round_no, matched, remaining)``, one row per round in
     which a graph accepted pairs.
     ``rounds``: rounds executed; ``capped``: candidates were left at the cap.
+    ``keyed``: ``pairs`` plus the order ``key`` each pair won with.
     """
 
     pairs: DataFrame
@@ -64,6 +65,7 @@ class MatchingRun:
     rounds: int
     capped: bool
     keys: tuple[str, ...] = field(default=GRAPH_KEYS)
+    keyed: DataFrame | None = None
 
 
 def persist(df: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def match_round(live: DataFrame, keys: Sequence[str], key: Column, prefer: str,
         best.groupBy(*k, "key")
         .agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("u"), F.max("id").alias("v"))
         .where(F.col("n") == 2)
-        .select(*k, "u", "v", F.lit(round_no).cast("int").alias("round_no"))
+        .select(*k, "u", "v", F.lit(round_no).cast("int").alias("round_no"), "key")
     )
 
 
@@ -194,8 +196,9 @@ def run_rounds(
     if not accepted_parts:
         empty = spark.createDataFrame([], _pairs_schema(candidates, k))
         return MatchingRun(empty, _progress(empty, [], k), 0, capped, tuple(k))
-    pairs = _union(accepted_parts)
-    return MatchingRun(pairs, _progress(pairs, remaining_parts, k), r - start_round, capped, tuple(k))
+    keyed = _union(accepted_parts)
+    pairs = keyed.select(*k, "u", "v", "round_no")
+    return MatchingRun(pairs, _progress(pairs, remaining_parts, k), r - start_round, capped, tuple(k), keyed)
 
 
 def _pairs_schema(candidates: DataFrame, k: list[str]) -> str:
@@ -261,6 +264,25 @@ def greedy_rank(scored: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFram
     )
 
 
+def match_in_order(
+    candidates: DataFrame, order: Sequence[str], keys: Sequence[str] = GRAPH_KEYS
+) -> tuple[MatchingRun, DataFrame]:
+    """Greedy matching of candidate rows ``(keys, u, v, *order)`` taken in ``order``.
+
+    Equal to a sequential sweep that accepts a row when both endpoints are
+    still free.  Returns the run and the ranked candidates; the run's
+    ``keyed`` pairs carry the winning row's ``rank`` in ``key``.
+    """
+    ranked = persist(ranked_candidates(candidates, order, keys))
+    return run_rounds(ranked.select(*keys, "u", "v", "rank"), keys, lambda r: F.col("rank"), "min"), ranked
+
+
+def ranked_candidates(candidates: DataFrame, order: Sequence[str], keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Candidates with an order-preserving unique BIGINT ``rank`` (see :func:`greedy_rank`)."""
+    k = list(keys)
+    return candidates.orderBy(*k, *order).withColumn("rank", F.monotonically_increasing_id())
+
+
 def greedy_from_scores(
     scored: DataFrame,
     keys: Sequence[str] = GRAPH_KEYS,
