@@ -198,3 +198,25 @@ SELECT graph_id, CAST(floor(log2(degree)) AS INTEGER) AS bucket, count(*) AS n_v
        count(mv.id) AS n_matched, count(mv.id) / count(*) AS covered
 FROM deg LEFT JOIN mv USING (graph_id, id) GROUP BY ALL
 """
+
+
+def resume_luby_after_stop(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Luby matching persisted after every round; rerunning with the same ``state`` resumes it."""
+    from graphmatch.operators.resumable import resumable_luby
+    from graphmatch.session import scratch_dir
+
+    return resumable_luby(edges_table(spark, base), state or scratch_dir(spark, "resumable-luby"))
+
+
+RESUME_LUBY_AFTER_STOP_SQL = S.LUBY_MATCHING_SQL
+
+
+def resume_greedy_after_stop(spark: SparkSession, base: str, state: str | None = None) -> DataFrame:
+    """Greedy matching persisted after every round; rerunning with the same ``state`` resumes it."""
+    from graphmatch.operators.resumable import resumable_greedy
+    from graphmatch.session import scratch_dir
+
+    return resumable_greedy(edges_table(spark, base), state or scratch_dir(spark, "resumable-greedy"))
+
+
+RESUME_GREEDY_AFTER_STOP_SQL = S.GREEDY_MATCHING_SQL
