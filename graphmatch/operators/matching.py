@@ -83,7 +83,8 @@ def match_round(live: DataFrame, keys: Sequence[str], key: Column, prefer: str,
     """
     k = list(keys)
     pick = F.min if prefer == "min" else F.max
-    half = live.select(*k, key.alias("key"), F.explode(F.array("u", "v")).alias("id"))
+    keyed = live.select(*k, "u", "v", key.alias("key"))
+    half = keyed.select(*k, "key", F.explode(F.array("u", "v")).alias("id"))
     best = half.groupBy(*k, "id").agg(pick("key").alias("key"))
     return (
         best.groupBy(*k, "key")

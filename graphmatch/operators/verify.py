@@ -122,14 +122,46 @@ def addable_edges(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> D
 
 
 def is_maximal(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> DataFrame:
-    """``(run_id, is_maximal, n_addable)`` for the given valid runs."""
-    counts = addable_edges(pairs, good_runs, graph).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_addable")
+    """``(run_id, is_maximal, n_addable)`` for the given valid runs.
+
+    Counted without listing the addable pairs: of a graph's candidates, those
+    touching the run's matched vertices number the sum of those vertices'
+    candidate degrees minus the candidates with both endpoints matched, so
+    the work grows with the matched vertices' degrees rather than with the
+    whole graph once per run.
+    """
+    cands = graph.where(F.col("u") != F.col("v"))
+    n_cands = cands.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_cands"))
+    cdeg = (
+        cands.select("graph_id", F.explode(F.array("u", "v")).alias("id"))
+        .groupBy("graph_id", "id")
+        .agg(F.count(F.lit(1)).alias("cdeg"))
     )
-    return good_runs.select("run_id").join(counts, "run_id", "left").select(
-        "run_id",
-        (F.coalesce("n_addable", F.lit(0)) == 0).alias("is_maximal"),
-        F.coalesce("n_addable", F.lit(0)).cast("bigint").alias("n_addable"),
+    matched = (
+        pairs.select("run_id", F.explode(F.array("u", "v")).alias("id"))
+        .distinct()
+        .join(good_runs, "run_id")
+    )
+    touch_sum = matched.join(cdeg, ["graph_id", "id"]).groupBy("run_id").agg(
+        F.sum("cdeg").alias("touch_sum")
+    )
+    both = (
+        matched.withColumnRenamed("id", "u")
+        .join(cands, ["graph_id", "u"])
+        .join(matched.select("run_id", F.col("id").alias("v")), ["run_id", "v"], "left_semi")
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("both"))
+    )
+    n_addable = (
+        F.coalesce("n_cands", F.lit(0))
+        - F.coalesce("touch_sum", F.lit(0))
+        + F.coalesce("both", F.lit(0))
+    ).cast("bigint")
+    return (
+        good_runs.join(n_cands, "graph_id", "left")
+        .join(touch_sum, "run_id", "left")
+        .join(both, "run_id", "left")
+        .select("run_id", (n_addable == 0).alias("is_maximal"), n_addable.alias("n_addable"))
     )
 
 
