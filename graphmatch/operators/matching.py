@@ -289,8 +289,13 @@ def greedy_from_scores(
     keys: Sequence[str] = GRAPH_KEYS,
     on_round: Callable[[int, DataFrame, DataFrame], None] | None = None,
 ) -> MatchingRun:
-    """Greedy matching of scored candidates ``(keys, u, v, priority, tie)``."""
-    ranked = persist(greedy_rank(scored, keys)).select(*keys, "u", "v", "rank")
+    """Greedy matching of scored candidates ``(keys, u, v, priority, tie)``.
+
+    The scores are materialized before the sort: the range partitioner samples
+    its input in a separate pass, which would otherwise recompute degrees and
+    joins twice.
+    """
+    ranked = persist(greedy_rank(persist(scored), keys)).select(*keys, "u", "v", "rank")
     return run_rounds(ranked, keys, lambda r: F.col("rank"), "min", on_round=on_round)
 
 

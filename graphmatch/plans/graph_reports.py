@@ -93,7 +93,7 @@ FROM edges WHERE src <> dst
 def rank_edges(spark: SparkSession, base: str) -> DataFrame:
     """1-based position of every candidate in greedy order within its graph."""
     scored = M.greedy_scores(edges_table(spark, base), DEFAULT_SEED)
-    return G.rank_edges(M.persist(M.greedy_rank(scored)))
+    return G.rank_edges(M.persist(M.greedy_rank(M.persist(scored))))
 
 
 RANK_EDGES_SQL = "WITH " + _DEGREES + """,

@@ -144,3 +144,15 @@ def unreadable_runs(lines: DataFrame) -> DataFrame:
 def ingest_matching_files(lines: DataFrame) -> DataFrame:
     """Typed pairs ``(run_id, line_no, u, v)`` of runs whose every line is readable."""
     return pair_lines(lines).join(unreadable_runs(lines), "run_id", "left_anti")
+
+
+def read_edge_files(spark: SparkSession, path: str, graph_id: int = 0) -> DataFrame:
+    """Strictly load headerless ``src,dst`` text files at ``path`` as ``(graph_id, src, dst)``."""
+    lines = read_text_lines(spark, path).withColumn("graph_id", F.lit(graph_id).cast("bigint"))
+    return read_edges(lines)
+
+
+def read_pair_files(spark: SparkSession, path: str, run_id: int = 0) -> DataFrame:
+    """Load matching text files at ``path`` the verifier's way as ``(run_id, u, v)``."""
+    lines = read_text_lines(spark, path).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    return read_pairs(lines)

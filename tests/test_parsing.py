@@ -90,3 +90,18 @@ def test_line_numbers_survive_split_files(spark, tmp_out):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == sorted((i + 1, f"{i},{i + 1}") for i in range(20000))
+
+
+def test_edge_and_pair_files_from_paths(spark, tmp_out):
+    good, bad = f"{tmp_out}/up/good", f"{tmp_out}/up/bad"
+    import os
+
+    os.makedirs(good)
+    os.makedirs(bad)
+    with open(f"{good}/a.csv", "w") as fh:
+        fh.write("1,2\r\n\r\n2,3\r\n3,3\r\n")
+    with open(f"{bad}/b.csv", "w") as fh:
+        fh.write("1,2\nsrc,dst\n")
+    assert sorted(tuple(r)[1:] for r in T.read_edge_files(spark, good).collect()) == [(1, 2), (2, 3), (3, 3)]
+    assert T.read_edge_files(spark, bad).count() == 0
+    assert sorted(tuple(r)[1:] for r in T.read_pair_files(spark, bad).collect()) == [(1, 2)]
