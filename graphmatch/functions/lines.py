@@ -39,7 +39,7 @@ REASON_OVERFLOW = "overflow"
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return (CRLF files read with LF splitting)."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def to_long(text: Column) -> Column:
@@ -47,28 +47,38 @@ def to_long(text: Column) -> Column:
     return text.try_cast("bigint")
 
 
+def first_field(text: Column) -> Column:
+    return F.substring_index(text, ",", 1)
+
+
+def second_field(text: Column) -> Column:
+    return F.substring_index(F.substring_index(text, ",", 2), ",", -1)
+
+
 def strict_edge_fields(line: Column) -> Column:
-    """Struct ``(text, empty, src, dst, reason)`` for one raw edge-file line.
+    """Struct ``(empty, src, dst, reason)`` for one raw edge-file line.
 
     ``reason`` is null for a good line and for an empty one; ``src``/``dst``
-    are set only for good lines.
+    are set only for good lines.  Only lines of the right shape are cast, and
+    fields are cut with plain string functions, so long junk lines cost one
+    failed pattern match.
     """
     text = strip_cr(line)
-    parts = F.split(text, ",", -1)
-    first = to_long(F.element_at(parts, 1))
-    second = to_long(F.element_at(parts, 2))
     shaped = text.rlike(EDGE_LINE_PATTERN)
+    first = F.when(shaped, to_long(first_field(text)))
+    second = F.when(shaped, to_long(F.substring_index(text, ",", -1)))
     good = shaped & first.isNotNull() & second.isNotNull()
+    n_commas = F.length(text) - F.length(F.regexp_replace(text, ",", ""))
     reason = (
         F.when(text == "", F.lit(None))
         .when(good, F.lit(None))
-        .when(text.startswith("﻿"), F.lit(REASON_BOM))
+        .when(text.startswith("\ufeff"), F.lit(REASON_BOM))
         .when(text.rlike(r"^[A-Za-z_][A-Za-z_0-9]*,[A-Za-z_][A-Za-z_0-9]*$"), F.lit(REASON_HEADER))
         .when(F.length(text) > JUNK_LENGTH, F.lit(REASON_JUNK))
         .when(text.rlike(r"\s"), F.lit(REASON_WHITESPACE))
         .when(text.rlike(r"[^\x00-\x7F]"), F.lit(REASON_NON_ASCII))
-        .when(F.size(parts) != 2, F.lit(REASON_FIELD_COUNT))
-        .when((F.element_at(parts, 1) == "") | (F.element_at(parts, 2) == ""), F.lit(REASON_EMPTY_FIELD))
+        .when(n_commas != 1, F.lit(REASON_FIELD_COUNT))
+        .when((first_field(text) == "") | (F.substring_index(text, ",", -1) == ""), F.lit(REASON_EMPTY_FIELD))
         .when(~shaped, F.lit(REASON_NOT_INTEGER))
         .otherwise(F.lit(REASON_OVERFLOW))
     )
@@ -83,18 +93,12 @@ def strict_edge_fields(line: Column) -> Column:
 def lenient_pair_fields(line: Column) -> Column:
     """Struct ``(empty, a, b, readable)`` for one raw matching-file line."""
     text = strip_cr(line)
-    parts = F.split(text, ",", -1)
-    f1 = F.element_at(parts, 1)
-    f2 = F.element_at(parts, 2)
-    a = to_long(f1)
-    b = to_long(f2)
-    readable = (
-        (F.size(parts) >= 2)
-        & f1.rlike(INTEGER_PATTERN)
-        & f2.rlike(INTEGER_PATTERN)
-        & a.isNotNull()
-        & b.isNotNull()
-    )
+    f1 = first_field(text)
+    f2 = second_field(text)
+    shaped = text.contains(",") & f1.rlike(INTEGER_PATTERN) & f2.rlike(INTEGER_PATTERN)
+    a = F.when(shaped, to_long(f1))
+    b = F.when(shaped, to_long(f2))
+    readable = shaped & a.isNotNull() & b.isNotNull()
     return F.struct(
         (text == "").alias("empty"),
         F.when(readable, a).alias("a"),

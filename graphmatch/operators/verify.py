@@ -27,15 +27,20 @@ STATUS_NOT_SUBSET = "not_subset"
 STATUS_NOT_MATCHING = "not_matching"
 
 
-def graph_pairs(*edge_sets: DataFrame) -> DataFrame:
-    """Distinct oriented rows ``(graph_id, u, v)`` of one or more edge lists."""
+def graph_rows(*edge_sets: DataFrame) -> DataFrame:
+    """Oriented rows ``(graph_id, u, v)`` of one or more edge lists, repeats kept."""
     out = None
     for edges in edge_sets:
         part = edges.select(
             "graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v")
         )
         out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    return out
+
+
+def graph_pairs(*edge_sets: DataFrame) -> DataFrame:
+    """Distinct oriented rows ``(graph_id, u, v)`` of one or more edge lists."""
+    return graph_rows(*edge_sets).distinct()
 
 
 def duplicate_edges(pairs: DataFrame) -> DataFrame:
@@ -51,10 +56,15 @@ def foreign_edges(pairs: DataFrame, runs: DataFrame, graph: DataFrame) -> DataFr
     """Distinct ``(run_id, u, v)`` that are not rows of the run's graph.
 
     A loop is an edge only if the graph has that loop; a run whose graph has
-    no edges reports all its pairs.
+    no edges reports all its pairs.  ``graph`` may repeat rows.  The graph
+    streams through a semi-join against the distinct submitted pairs, so it
+    is never deduplicated or used as a join's build side; only the pairs
+    found in it come back to meet the submissions.
     """
     tagged = pairs.select("run_id", "u", "v").distinct().join(runs, "run_id", "left")
-    return tagged.join(graph, ["graph_id", "u", "v"], "left_anti").select("run_id", "u", "v")
+    wanted = tagged.select("graph_id", "u", "v").distinct()
+    present = graph.select("graph_id", "u", "v").join(wanted, ["graph_id", "u", "v"], "left_semi").distinct()
+    return tagged.join(present, ["graph_id", "u", "v"], "left_anti").select("run_id", "u", "v")
 
 
 def overmatched_vertices(pairs: DataFrame) -> DataFrame:

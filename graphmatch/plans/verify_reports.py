@@ -33,11 +33,12 @@ class Inputs:
         self.edge_rows = edges_table(spark, base).unionByName(
             T.good_edge_lines(edge_lines_table(spark, base)).select("graph_id", "src", "dst")
         )
+        self.rows = V.graph_rows(self.edge_rows)
         self.graph = V.graph_pairs(self.edge_rows)
 
     def verdicts(self) -> DataFrame:
         subjects = self.lines.select("run_id").distinct()
-        return V.verdicts(self.pairs, self.runs, self.graph, subjects, self.unreadable)
+        return V.verdicts(self.pairs, self.runs, self.rows, subjects, self.unreadable)
 
     def ok_runs(self) -> DataFrame:
         return V.ok_runs(self.verdicts(), self.runs)
@@ -125,7 +126,7 @@ SELECT run_id, u, v, count(*) AS copies FROM pairs GROUP BY ALL HAVING count(*)
 def foreign_edges(spark: SparkSession, base: str) -> DataFrame:
     """Matched pairs that are not edges of the run's graph."""
     inp = Inputs(spark, base)
-    return V.foreign_edges(inp.pairs, inp.runs, inp.graph)
+    return V.foreign_edges(inp.pairs, inp.runs, inp.rows)
 
 
 FOREIGN_EDGES_SQL = "WITH " + _PAIR_LINES + "," + _GRAPH + """
@@ -166,7 +167,7 @@ def verify_runs_job(spark: SparkSession, base: str) -> DataFrame:
         .distinct()
         .join(graphs_table(spark, base).select("graph_id"), "graph_id", "left_semi")
     )
-    v = V.verdicts(inp.pairs, inp.runs, inp.graph, runs, inp.unreadable)
+    v = V.verdicts(inp.pairs, inp.runs, inp.rows, runs, inp.unreadable)
     return runs.join(v, "run_id").select(
         "run_id",
         "graph_id",
