@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the matching reports.
+"""Cross-check SQL (DuckDB dialect) for the matching reports.
 
 Each constant restates, as a recursive query over the ``edges`` table, what a
 matching report returns, so the distributed loop can be checked against an

@@ -73,7 +73,7 @@ def incremental_edge_file_load(spark: SparkSession, base: str, out: str | None =
     return FL.loaded_edges(spark, out)
 
 
-# Reference SQL for the final state of each stream (DuckDB dialect).
+# Cross-check SQL for the final state of each stream (DuckDB dialect).
 _VALID = """
 ev AS (SELECT DISTINCT ON (event_id) event_id, graph_id, src, dst, lower(trim(action)) AS action,
               event_time, received_at FROM edge_events),

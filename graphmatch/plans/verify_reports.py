@@ -44,7 +44,7 @@ class Inputs:
         return V.ok_runs(self.verdicts(), self.runs)
 
 
-# Reference SQL building blocks over the raw tables (DuckDB dialect).
+# Cross-check SQL building blocks over the raw tables (DuckDB dialect).
 _PAIR_LINES = """
 ml AS (SELECT run_id, line_no, regexp_replace(line, '\\r$', '') AS t FROM matching_lines),
 mf AS (SELECT run_id, line_no, t, string_split(t, ',') AS f FROM ml WHERE t <> ''),

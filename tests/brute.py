@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used as independent checks."""
+"""Plain-Python independent implementations used as independent checks."""
 
 from __future__ import annotations
 

@@ -36,7 +36,7 @@ def event_parts(data_dir, tmp_out):
 
 
 def _view_dir(tmp_out, folder, name):
-    """A folder with the split files under the table name, for the reference SQL."""
+    """A folder with the split files under the table name, for the cross-check SQL."""
     link = os.path.join(tmp_out, "view")
     os.makedirs(link, exist_ok=True)
     con = duckdb.connect()
