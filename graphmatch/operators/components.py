@@ -31,6 +31,11 @@ MAX_ROUNDS = 200
 
 
 def _large_star(e: DataFrame, k: list[str]) -> DataFrame:
+    """Link every larger neighbour of a vertex to the vertex's smallest neighbour.
+
+    Repeated links are left in: the small-star step that always follows takes
+    minima and deduplicates its own output.
+    """
     both = e.select(*k, F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
         e.select(*k, F.col("b").alias("x"), F.col("a").alias("y"))
     )
@@ -40,7 +45,6 @@ def _large_star(e: DataFrame, k: list[str]) -> DataFrame:
         both.where(F.col("y") > F.col("x"))
         .join(low, [*k, "x"])
         .select(*k, F.col("y").alias("a"), F.col("m").alias("b"))
-        .distinct()
     )
 
 
