@@ -127,3 +127,36 @@ def test_seed_column_runs_several_seeds(spark):
     for s in (1, 2):
         mine = sorted((r.u, r.v, r.round_no) for r in got if r.seed == s)
         assert mine == luby_rounds(rows, seed=s)
+
+
+def _maximum_matching_size(pairs):
+    """Exhaustive maximum matching size of a small simple graph."""
+    best = 0
+
+    def grow(i, used, size):
+        nonlocal best
+        best = max(best, size)
+        if size + (len(pairs) - i) <= best:
+            return
+        for j in range(i, len(pairs)):
+            u, v = pairs[j]
+            if u not in used and v not in used:
+                grow(j + 1, used | {u, v}, size + 1)
+
+    grow(0, frozenset(), 0)
+    return best
+
+
+def test_half_of_maximum_on_many_small_graphs(spark):
+    from brute import candidates
+
+    rng = random.Random(21)
+    graphs = {g: _random_multigraph(rng, rng.randint(2, 9), rng.randint(1, 14)) for g in range(1, 41)}
+    data = [(g, a, b) for g, rows in graphs.items() for a, b in rows]
+    edges = spark.createDataFrame(data, "graph_id bigint, src bigint, dst bigint")
+    for algo in ("greedy", "luby"):
+        got = M.compute_matching(edges, algo).pairs.collect()
+        for g, rows in graphs.items():
+            mine = [(r.u, r.v) for r in got if r.graph_id == g]
+            assert is_valid_maximal(rows, mine)
+            assert 2 * len(mine) >= _maximum_matching_size(candidates(rows))
