@@ -59,10 +59,14 @@ def foreign_edges(pairs: DataFrame, runs: DataFrame, graph: DataFrame) -> DataFr
     no edges reports all its pairs.  ``graph`` may repeat rows.  The graph
     streams through a semi-join against the distinct submitted pairs, so it
     is never deduplicated or used as a join's build side; only the pairs
-    found in it come back to meet the submissions.
+    found in it come back to meet the submissions.  The distinct submitted
+    pairs are materialized and counted, and broadcast when they fit the
+    broadcast threshold, so the graph is then scanned without a shuffle.
     """
     tagged = pairs.select("run_id", "u", "v").distinct().join(runs, "run_id", "left")
-    wanted = tagged.select("graph_id", "u", "v").distinct()
+    wanted = M.persist(tagged.select("graph_id", "u", "v").distinct())
+    if wanted.count() <= M.broadcast_row_limit(wanted.sparkSession):
+        wanted = F.broadcast(wanted)
     present = graph.select("graph_id", "u", "v").join(wanted, ["graph_id", "u", "v"], "left_semi").distinct()
     return tagged.join(present, ["graph_id", "u", "v"], "left_anti").select("run_id", "u", "v")
 
