@@ -64,6 +64,28 @@ def candidate_edges(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     )
 
 
+def pair_counts(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Rows per oriented pair ``(keys, u, v, copies)``, loops included (``u = v``)."""
+    return (
+        edges.select(*_k(keys), F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
+        .groupBy(*_k(keys), "u", "v")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+
+
+def degrees_from_pair_counts(counts: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
+    """Raw degrees from :func:`pair_counts`: each pair adds its copies to both ends, a loop twice.
+
+    Equal to :func:`degrees` but aggregates the distinct pairs instead of the
+    raw rows, so a job needing both candidates and degrees scans the edges once.
+    """
+    return (
+        counts.select(*_k(keys), F.explode(F.array("u", "v")).alias("id"), "copies")
+        .groupBy(*_k(keys), "id")
+        .agg(F.sum("copies").alias("degree"))
+    )
+
+
 def candidate_pairs(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     """Candidates without the copy count: ``(keys, u, v)``."""
     return candidate_edges(edges, keys).select(*_k(keys), "u", "v")

@@ -38,7 +38,8 @@ from graphmatch.functions.keys import DEFAULT_SEED, round_hash, score_key, tie_h
 from graphmatch.operators.graph import (
     GRAPH_KEYS,
     candidate_pairs,
-    degrees,
+    degrees_from_pair_counts,
+    pair_counts,
     with_endpoint_degrees,
 )
 from graphmatch.session import checkpoint_dir
@@ -240,7 +241,9 @@ def greedy_scores(
     far more pairs and so needs far fewer rounds, at a small cost in size.
     """
     k = list(keys)
-    scored = with_endpoint_degrees(candidate_pairs(edges, keys), degrees(edges, keys), keys)
+    counts = pair_counts(edges, keys)
+    pairs = counts.where(F.col("u") != F.col("v")).select(*k, "u", "v")
+    scored = with_endpoint_degrees(pairs, degrees_from_pair_counts(counts, keys), keys)
     priority = F.least("deg_u", "deg_v")
     if bucketed:
         priority = F.floor(F.log2(priority)).cast("bigint")
