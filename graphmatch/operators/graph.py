@@ -111,7 +111,9 @@ def degree_priority(
     tie-break.  Greedy takes candidates in ascending ``(priority, tie, u, v)``.
     """
     k = _k(keys)
-    scored = with_endpoint_degrees(candidate_pairs(edges, keys), degrees(edges, keys), keys)
+    counts = pair_counts(edges, keys)
+    pairs = counts.where(F.col("u") != F.col("v")).select(*k, "u", "v")
+    scored = with_endpoint_degrees(pairs, degrees_from_pair_counts(counts, keys), keys)
     return scored.select(
         *k,
         "u",
@@ -272,36 +274,35 @@ def edge_anomaly_report(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> D
 
 
 def graph_profile(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
-    """One row per graph: sizes, loops, degree statistics and density."""
+    """One row per graph: sizes, loops, degree statistics and density.
+
+    Everything derives from one aggregation of the rows by oriented pair, so
+    the edge table is scanned once.
+    """
     k = _k(keys)
-    rows = edges.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("src") == F.col("dst"), F.lit(1))).alias("n_loops"),
+    counts = pair_counts(edges, keys)
+    loop = F.col("u") == F.col("v")
+    rows = counts.groupBy(*k).agg(
+        F.sum("copies").alias("n_rows"),
+        F.sum(F.when(loop, F.col("copies")).otherwise(0)).alias("n_loops"),
+        F.count(F.when(~loop, F.lit(1))).alias("n_edges"),
     )
-    pairs = candidate_pairs(edges, keys).groupBy(*k).agg(F.count(F.lit(1)).alias("n_edges"))
-    deg = degrees(edges, keys).groupBy(*k).agg(
+    deg = degrees_from_pair_counts(counts, keys).groupBy(*k).agg(
         F.count(F.lit(1)).alias("n_vertices"),
         F.min("degree").alias("min_degree"),
         F.max("degree").alias("max_degree"),
     )
     n_v = F.col("n_vertices")
-    return (
-        rows.join(deg, k)
-        .join(pairs, k, "left")
-        .select(
-            *k,
-            n_v.cast("bigint").alias("n_vertices"),
-            F.col("n_rows").cast("bigint").alias("n_rows"),
-            F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("n_edges"),
-            F.col("n_loops").cast("bigint").alias("n_loops"),
-            F.col("min_degree").cast("bigint").alias("min_degree"),
-            F.col("max_degree").cast("bigint").alias("max_degree"),
-            (2.0 * F.col("n_rows") / n_v).alias("mean_degree"),
-            F.when(
-                n_v >= 2,
-                F.coalesce("n_edges", F.lit(0)) / (n_v.cast("double") * (n_v - 1) / 2.0),
-            ).alias("density"),
-        )
+    return rows.join(deg, k).select(
+        *k,
+        n_v.cast("bigint").alias("n_vertices"),
+        F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.col("n_edges").cast("bigint").alias("n_edges"),
+        F.col("n_loops").cast("bigint").alias("n_loops"),
+        F.col("min_degree").cast("bigint").alias("min_degree"),
+        F.col("max_degree").cast("bigint").alias("max_degree"),
+        (2.0 * F.col("n_rows") / n_v).alias("mean_degree"),
+        F.when(n_v >= 2, F.col("n_edges") / (n_v.cast("double") * (n_v - 1) / 2.0)).alias("density"),
     )
 
 
