@@ -125,10 +125,16 @@ def addable_edges(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> D
     """Non-loop graph pairs with both endpoints free in the run: ``(run_id, u, v)``.
 
     The graph's candidates are joined to each run of that graph, then the
-    run's matched vertices are removed with one anti-join per endpoint.
+    run's matched vertices are removed with one anti-join per endpoint.  The
+    join key is the graph, so the runs are broadcast when their counted
+    number fits the broadcast threshold; otherwise the shuffled join relies on
+    adaptive skew splitting, since one graph's candidates share one key.
     """
     cands = graph.where(F.col("u") != F.col("v"))
-    per_run = good_runs.join(cands, "graph_id").select("run_id", "u", "v")
+    runs = M.persist(good_runs.select("run_id", "graph_id"))
+    if runs.count() <= M.broadcast_row_limit(runs.sparkSession):
+        runs = F.broadcast(runs)
+    per_run = cands.join(runs, "graph_id").select("run_id", "u", "v")
     ends = pairs.select("run_id", F.explode(F.array("u", "v")).alias("id"))
     return per_run.join(ends.withColumnRenamed("id", "u"), ["run_id", "u"], "left_anti").join(
         ends.withColumnRenamed("id", "v"), ["run_id", "v"], "left_anti"
