@@ -91,14 +91,51 @@ def candidate_pairs(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataF
     return candidate_edges(edges, keys).select(*_k(keys), "u", "v")
 
 
+# A hub is a vertex holding at least 1/HUB_SHARE_INVERSE of all edge ends, so
+# there are never more than HUB_SHARE_INVERSE of them.
+HUB_SHARE_INVERSE = 1_000
+
+
 def with_endpoint_degrees(
-    pairs: DataFrame, deg: DataFrame, keys: Sequence[str] = GRAPH_KEYS
+    pairs: DataFrame, deg: DataFrame, keys: Sequence[str] = GRAPH_KEYS, split_hubs: bool = True
 ) -> DataFrame:
-    """Attach ``deg_u`` and ``deg_v`` to pairs by two equi-joins on the vertex."""
+    """Attach ``deg_u`` and ``deg_v`` to pairs, one equi-join per endpoint.
+
+    A hub shares its join key with every pair it is in, which would put a
+    large share of all pairs in one task.  With ``split_hubs`` the degrees are
+    materialized and the hubs -- at most ``HUB_SHARE_INVERSE`` vertices by
+    construction, so a bounded broadcast -- are joined map-side; only pairs
+    whose endpoint is not a hub go through the shuffled join.  Without hubs
+    the plain joins are used.
+    """
     k = _k(keys)
-    du = deg.select(*k, F.col("id").alias("u"), F.col("degree").alias("deg_u"))
-    dv = deg.select(*k, F.col("id").alias("v"), F.col("degree").alias("deg_v"))
-    return pairs.join(du, [*k, "u"]).join(dv, [*k, "v"])
+    hubs = None
+    if split_hubs:
+        from graphmatch.operators.matching import persist
+
+        deg = persist(deg.select(*k, "id", "degree"))
+        total = deg.agg(F.sum("degree")).first()[0] or 0
+        threshold = max(1, -(-total // HUB_SHARE_INVERSE))
+        hot = deg.where(F.col("degree") >= threshold)
+        if not hot.isEmpty():
+            hubs = F.broadcast(hot)
+            deg = deg.where(F.col("degree") < threshold)
+    if hubs is None:
+        out = pairs
+        for end in ("u", "v"):
+            rest = deg.select(*k, F.col("id").alias(end), F.col("degree").alias(f"deg_{end}"))
+            out = out.join(rest, [*k, end])
+        return out
+    # Each pair is seen from both ends, every end looks up its degree once
+    # (hubs map-side, others shuffled), and the two ends meet again by pair.
+    ends = pairs.select(*k, "u", "v", F.explode(F.array("u", "v")).alias("id"))
+    looked_up = ends.join(hubs, [*k, "id"]).unionByName(
+        ends.join(hubs.select(*k, "id"), [*k, "id"], "left_anti").join(deg, [*k, "id"])
+    )
+    return looked_up.groupBy(*k, "u", "v").agg(
+        F.max(F.when(F.col("id") == F.col("u"), F.col("degree"))).alias("deg_u"),
+        F.max(F.when(F.col("id") == F.col("v"), F.col("degree"))).alias("deg_v"),
+    )
 
 
 def degree_priority(

@@ -160,3 +160,16 @@ def test_half_of_maximum_on_many_small_graphs(spark):
             mine = [(r.u, r.v) for r in got if r.graph_id == g]
             assert is_valid_maximal(rows, mine)
             assert 2 * len(mine) >= _maximum_matching_size(candidates(rows))
+
+
+def test_hub_split_degree_join_equals_plain_join(spark):
+    from graphmatch.operators.graph import candidate_pairs, degrees, with_endpoint_degrees
+
+    rng = random.Random(31)
+    rows = [(0, rng.randrange(1, 400)) for _ in range(3000)] + _random_multigraph(rng, 400, 1000)
+    edges = edges_df(spark, rows)
+    pairs, deg = candidate_pairs(edges), degrees(edges)
+    split = with_endpoint_degrees(pairs, deg, split_hubs=True)
+    plain = with_endpoint_degrees(pairs, deg, split_hubs=False)
+    cols = ["graph_id", "u", "v", "deg_u", "deg_v"]
+    assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
