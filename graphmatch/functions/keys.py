@@ -20,14 +20,6 @@ from pyspark.sql import functions as F
 DEFAULT_SEED = 42
 
 
-def lo(a: Column | str, b: Column | str) -> Column:
-    return F.least(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
-
-
-def hi(a: Column | str, b: Column | str) -> Column:
-    return F.greatest(F.col(a) if isinstance(a, str) else a, F.col(b) if isinstance(b, str) else b)
-
-
 def _text(value) -> Column:
     if isinstance(value, Column):
         return value.cast("string")

@@ -8,7 +8,6 @@ Each function reads ``<base>/edges.parquet`` and returns one report.  The
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphmatch.functions.keys import DEFAULT_SEED
 from graphmatch.operators import graph as G
