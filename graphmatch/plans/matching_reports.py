@@ -100,6 +100,9 @@ def luby_seed_sweep(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+LUBY_SEED_SWEEP_SQL = S.LUBY_SEED_SWEEP_SQL
+
+
 def compare_matchings(spark: SparkSession, base: str) -> DataFrame:
     """Pair-level overlap of the greedy and randomized matchings of each graph."""
     edges = edges_table(spark, base)

@@ -86,3 +86,23 @@ SELECT g AS graph_id, CAST(r AS INTEGER) AS round_no,
        CAST(count(*) FILTER (WHERE NOT won) AS BIGINT) AS remaining
 FROM s WHERE r > 0 GROUP BY g, r HAVING count(*) FILTER (WHERE won) > 0
 """
+
+# Luby under seeds 1..5: each (graph, seed) is its own graph, keyed by a struct.
+_SEEDED_CANDIDATES = """
+base AS (
+  SELECT DISTINCT {'graph_id': e.graph_id, 'seed': sd.seed} AS g,
+         least(src, dst) AS u, greatest(src, dst) AS v, 0 AS p
+  FROM edges e CROSS JOIN (SELECT range AS seed FROM range(1, 6)) sd
+  WHERE src <> dst)
+"""
+
+LUBY_SEED_SWEEP_SQL = "WITH RECURSIVE " + _SEEDED_CANDIDATES + "," + _ROUNDS.format(
+    order="md5(concat_ws(':', g.seed, r, u, v)) DESC, u DESC, v DESC", cap="r < 50"
+) + """,
+won_pairs AS (SELECT g.graph_id AS graph_id, g.seed AS seed, r FROM s WHERE won),
+grid AS (SELECT DISTINCT graph_id, seed FROM edges CROSS JOIN (SELECT range AS seed FROM range(1, 6)))
+SELECT grid.graph_id, CAST(grid.seed AS INTEGER) AS seed, count(w.r) AS size,
+       CAST(coalesce(max(w.r), 0) AS INTEGER) AS rounds
+FROM grid LEFT JOIN won_pairs w ON w.graph_id = grid.graph_id AND w.seed = grid.seed
+GROUP BY grid.graph_id, grid.seed
+"""
