@@ -173,3 +173,22 @@ def test_hub_split_degree_join_equals_plain_join(spark):
     plain = with_endpoint_degrees(pairs, deg, split_hubs=False)
     cols = ["graph_id", "u", "v", "deg_u", "deg_v"]
     assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
+
+
+def test_shuffled_removal_path(spark):
+    """With broadcasting disabled the loop removes matched vertices by shuffled anti-joins."""
+    rng = random.Random(41)
+    graphs = {g: _random_multigraph(rng, rng.randint(10, 60), rng.randint(20, 200)) for g in range(1, 4)}
+    data = [(g, a, b) for g, rows in graphs.items() for a, b in rows]
+    edges = spark.createDataFrame(data, "graph_id bigint, src bigint, dst bigint")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert M.broadcast_row_limit(spark) == 0
+        greedy = M.greedy_matching(edges).pairs.collect()
+        luby = M.luby_matching(edges).pairs.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    for g, rows in graphs.items():
+        assert sorted((r.u, r.v) for r in greedy if r.graph_id == g) == greedy_sweep(rows)
+        assert sorted((r.u, r.v, r.round_no) for r in luby if r.graph_id == g) == luby_rounds(rows)
