@@ -114,20 +114,52 @@ def broadcast_row_limit(spark) -> int:
 
 
 def drop_touching(
-    live: DataFrame, accepted: DataFrame, keys: Sequence[str], broadcast: bool = False
+    live: DataFrame,
+    accepted: DataFrame,
+    keys: Sequence[str],
+    broadcast: bool = False,
+    hubs: DataFrame | None = None,
 ) -> DataFrame:
     """Candidates with neither endpoint in an accepted pair.
 
     With ``broadcast`` the matched vertices are shipped to every task and both
-    anti-joins run inside the scan of ``live``; otherwise both sides shuffle.
+    anti-joins run inside the scan of ``live``.  Otherwise both sides shuffle;
+    given ``hubs`` (a bounded set of high-degree vertices), candidates at a
+    hub are checked map-side against the few matched hubs and only the rest
+    go through the shuffled anti-join, so no task receives a hub's pairs.
     """
     k = list(keys)
     ends = accepted.select(*k, F.explode(F.array("u", "v")).alias("id"))
     if broadcast:
         ends = F.broadcast(ends)
-    return live.join(ends.withColumnRenamed("id", "u"), [*k, "u"], "left_anti").join(
-        ends.withColumnRenamed("id", "v"), [*k, "v"], "left_anti"
-    )
+    if broadcast or hubs is None:
+        return live.join(ends.withColumnRenamed("id", "u"), [*k, "u"], "left_anti").join(
+            ends.withColumnRenamed("id", "v"), [*k, "v"], "left_anti"
+        )
+    hub_ids = F.broadcast(hubs.select(*k, "id"))
+    matched_hubs = F.broadcast(ends.join(hub_ids, [*k, "id"], "left_semi"))
+    out = live
+    for end in ("u", "v"):
+        at_hub = hub_ids.withColumnRenamed("id", end)
+        hot = out.join(at_hub, [*k, end], "left_semi").join(
+            matched_hubs.withColumnRenamed("id", end), [*k, end], "left_anti"
+        )
+        cold = out.join(at_hub, [*k, end], "left_anti").join(
+            ends.withColumnRenamed("id", end), [*k, end], "left_anti"
+        )
+        out = hot.unionByName(cold)
+    return out
+
+
+def hub_vertices(live: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Vertices in at least 1/``HUB_SHARE_INVERSE`` of all candidate ends (so few of them)."""
+    from graphmatch.operators.graph import HUB_SHARE_INVERSE
+
+    k = list(keys)
+    ends = live.select(*k, F.explode(F.array("u", "v")).alias("id"))
+    per_vertex = ends.groupBy(*k, "id").agg(F.count(F.lit(1)).alias("n"))
+    threshold = max(1, -(-2 * live.count() // HUB_SHARE_INVERSE))
+    return persist(per_vertex.where(F.col("n") >= threshold).select(*k, "id"))
 
 
 def run_rounds(
@@ -168,6 +200,7 @@ def run_rounds(
     r = start_round
     stacked = 0
     capped = False
+    hubs = None
     while True:
         if max_rounds is not None and r >= max_rounds:
             capped = not live.isEmpty()
@@ -177,7 +210,9 @@ def run_rounds(
         if n_accepted == 0:
             break
         small = 2 * n_accepted <= limit
-        live = drop_touching(live, accepted, k, broadcast=small)
+        if not small and hubs is None:
+            hubs = hub_vertices(live, k)
+        live = drop_touching(live, accepted, k, broadcast=small, hubs=hubs)
         stacked = stacked + 1 if small else every
         if stacked >= every:
             live = persist(live)

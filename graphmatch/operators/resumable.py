@@ -59,6 +59,7 @@ def _rounds(
     else:
         live, r = spark.read.parquet(f"{state}/live/round={last}"), last + 1
     limit = M.broadcast_row_limit(spark)
+    hubs = None
     ran = 0
     while max_rounds is None or r < max_rounds:
         if stop_after is not None and ran >= stop_after:
@@ -69,7 +70,10 @@ def _rounds(
         accepted = spark.read.parquet(f"{state}/accepted/round={r}")
         n = accepted.count()
         if n:
-            live = M.drop_touching(live, accepted, k, broadcast=2 * n <= limit)
+            small = 2 * n <= limit
+            if not small and hubs is None:
+                hubs = M.hub_vertices(live, k)
+            live = M.drop_touching(live, accepted, k, broadcast=small, hubs=hubs)
         live.write.mode("overwrite").parquet(f"{state}/live/round={r}")
         live = spark.read.parquet(f"{state}/live/round={r}")
         spark.createDataFrame([(n,)], "accepted bigint").write.mode("overwrite").parquet(
