@@ -25,9 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmatch.operators.graph import GRAPH_KEYS, vertices
-from graphmatch.operators.matching import persist
-
-MAX_ROUNDS = 200
+from graphmatch.session import join_hot, persist
 
 
 def _large_star(e: DataFrame, k: list[str]) -> DataFrame:
@@ -41,15 +39,13 @@ def _large_star(e: DataFrame, k: list[str]) -> DataFrame:
     )
     low = both.groupBy(*k, "x").agg(F.min("y").alias("m"))
     low = low.select(*k, "x", F.least("x", "m").alias("m"))
-    return (
-        both.where(F.col("y") > F.col("x"))
-        .join(low, [*k, "x"])
-        .select(*k, F.col("y").alias("a"), F.col("m").alias("b"))
+    return join_hot(both.where(F.col("y") > F.col("x")), low, [*k, "x"]).select(
+        *k, F.col("y").alias("a"), F.col("m").alias("b")
     )
 
 
 def _small_star(e: DataFrame, k: list[str]) -> DataFrame:
-    low = e.groupBy(*k, "a").agg(F.min("b").alias("m"))
+    low = persist(e.groupBy(*k, "a").agg(F.min("b").alias("m")))
     moved = e.join(low, [*k, "a"]).where(F.col("b") != F.col("m")).select(
         *k, F.col("b").alias("a"), F.col("m").alias("b")
     )
@@ -60,18 +56,16 @@ def _small_star(e: DataFrame, k: list[str]) -> DataFrame:
 def _is_star_forest(e: DataFrame, k: list[str]) -> bool:
     several = e.groupBy(*k, "a").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     chained = e.select(*k, F.col("b").alias("a")).join(e.select(*k, "a"), [*k, "a"], "left_semi")
-    return several.select(*k).unionByName(chained.select(*k)).isEmpty()
+    return several.select("a").unionByName(chained.select("a")).isEmpty()
 
 
 def star_forest(pairs: DataFrame, keys: Sequence[str] = GRAPH_KEYS) -> DataFrame:
     """Contract ``(keys, a, b)`` pairs with ``a > b`` until each points at its component minimum."""
     k = list(keys)
     e = persist(pairs.select(*k, "a", "b").distinct())
-    for _ in range(MAX_ROUNDS):
-        if _is_star_forest(e, k):
-            return e
-        e = persist(_small_star(_large_star(e, k), k))
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    while not _is_star_forest(e, k):
+        e = persist(_small_star(persist(_large_star(e, k)), k))
+    return e
 
 
 def label_components(

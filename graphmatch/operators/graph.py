@@ -111,7 +111,7 @@ def with_endpoint_degrees(
     k = _k(keys)
     hubs = None
     if split_hubs:
-        from graphmatch.operators.matching import persist
+        from graphmatch.session import persist
 
         deg = persist(deg.select(*k, "id", "degree"))
         total = deg.agg(F.sum("degree")).first()[0] or 0

@@ -42,7 +42,7 @@ from graphmatch.operators.graph import (
     pair_counts,
     with_endpoint_degrees,
 )
-from graphmatch.session import checkpoint_dir
+from graphmatch.session import persist
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +69,6 @@ class MatchingRun:
     keyed: DataFrame | None = None
 
 
-def persist(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the session's checkpoint folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def match_round(live: DataFrame, keys: Sequence[str], key: Column, prefer: str, round_no: int) -> DataFrame:
     """Pairs accepted in one round: ``(keys, u, v, round_no)``.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
@@ -58,3 +58,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the checkpoint folder for one job's state."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex}"
+
+
+def persist(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the session's checkpoint folder and cut its lineage."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def join_hot(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table aggregated by ``on`` when a few keys hold much of ``rows``.
+
+    Spark splits an oversized partition of a join only when both sides are
+    shuffled for that join.  A table fresh from an aggregation by the same keys
+    is not, so it is written out first; read back, it is shuffled like the rows
+    (or broadcast, when it turns out small).
+    """
+    return rows.join(persist(table), on, how)
