@@ -19,10 +19,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One optionally signed ASCII decimal integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A strict edge line: two such integers joined by one comma.
-EDGE_LINE_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+$"
-# Lines longer than this are reported as junk rather than parsed further.
+EDGE_LINE_PATTERN = r"^[+-]?[0-9]+,[+-]?[0-9]+\z"
+# Longer lines without any comma are reported as junk.
 JUNK_LENGTH = 256
 
 # Quarantine reasons, in the order they are tested.
@@ -73,10 +73,10 @@ def strict_edge_fields(line: Column) -> Column:
         F.when(text == "", F.lit(None))
         .when(good, F.lit(None))
         .when(text.startswith("\ufeff"), F.lit(REASON_BOM))
-        .when(text.rlike(r"^[A-Za-z_][A-Za-z_0-9]*,[A-Za-z_][A-Za-z_0-9]*$"), F.lit(REASON_HEADER))
-        .when(F.length(text) > JUNK_LENGTH, F.lit(REASON_JUNK))
+        .when(text.rlike(r"^[A-Za-z_][A-Za-z_0-9]*,[A-Za-z_][A-Za-z_0-9]*\z"), F.lit(REASON_HEADER))
         .when(text.rlike(r"\s"), F.lit(REASON_WHITESPACE))
         .when(text.rlike(r"[^\x00-\x7F]"), F.lit(REASON_NON_ASCII))
+        .when((n_commas == 0) & (F.length(text) > JUNK_LENGTH), F.lit(REASON_JUNK))
         .when(n_commas != 1, F.lit(REASON_FIELD_COUNT))
         .when((first_field(text) == "") | (F.substring_index(text, ",", -1) == ""), F.lit(REASON_EMPTY_FIELD))
         .when(~shaped, F.lit(REASON_NOT_INTEGER))

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from graphmatch.session import scratch_dir
 from graphmatch.streaming import events as E
 from graphmatch.streaming import files as FL
-from graphmatch.streaming.sources import read_batches, read_stream
+from graphmatch.sources.tables import table_path
+from graphmatch.streaming.sources import latest_batch, read_batches, read_stream
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
-    return read_stream(spark, base, "edge_events.parquet")
+    return read_stream(spark, table_path(base, "edge_events"))
 
 
 def _dirs(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
@@ -35,6 +36,13 @@ def stream_edge_state_upsert(spark: SparkSession, base: str, out: str | None = N
     """The live graph's current edge set, kept from add and remove events."""
     out, ckpt = _dirs(spark, "stream-edge-state", out)
     E.maintain_edge_state(spark, _events(spark, base), out, ckpt)
+    return E.current_edges(spark, f"{out}/changes").drop("event_id")
+
+
+def stream_edge_state_compaction(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Current edges of many live graphs, from a snapshot that their change log is compacted into."""
+    out, ckpt = _dirs(spark, "stream-compaction", out)
+    E.maintain_edge_state(spark, read_stream(spark, table_path(base, "live_changes")), out, ckpt)
     return E.current_edges(spark, f"{out}/changes")
 
 
@@ -42,14 +50,14 @@ def stream_vertex_degrees(spark: SparkSession, base: str, out: str | None = None
     """Degrees of the live graph's vertices, recomputed as events arrive."""
     out, ckpt = _dirs(spark, "stream-vertex-degrees", out)
     E.maintain_edge_state(spark, _events(spark, base), out, ckpt, degrees=True)
-    return E.latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint")
+    return latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint")
 
 
 def stream_live_matching_refresh(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Randomized matching of the live edge set, refreshed after every batch of events."""
     out, ckpt = _dirs(spark, "stream-live-matching", out)
     E.maintain_edge_state(spark, _events(spark, base), out, ckpt, refresh_matching=True)
-    return E.latest_batch(spark, f"{out}/matching", "graph_id bigint, u bigint, v bigint, round_no int")
+    return latest_batch(spark, f"{out}/matching", "graph_id bigint, u bigint, v bigint, round_no int")
 
 
 def stream_event_counts_by_hour(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -69,7 +77,7 @@ def stream_online_greedy_matching(spark: SparkSession, base: str, out: str | Non
 def incremental_edge_file_load(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Newly arriving edge-file lines loaded once each into the typed edge table."""
     out, ckpt = _dirs(spark, "incremental-edge-load", out)
-    FL.load_edge_lines(spark, read_stream(spark, base, "edge_lines.parquet"), out, ckpt)
+    FL.load_edge_lines(spark, read_stream(spark, table_path(base, "edge_lines")), out, ckpt)
     return FL.loaded_edges(spark, out)
 
 
@@ -90,6 +98,14 @@ STREAM_EDGE_STATE_UPSERT_SQL = "WITH " + _VALID + """
 SELECT graph_id, u, v, added_at FROM edge_state WHERE action = 'add'
 """
 
+STREAM_EDGE_STATE_COMPACTION_SQL = """
+WITH valid AS (SELECT *, lower(trim(action)) AS a FROM live_changes
+               WHERE src IS NOT NULL AND dst IS NOT NULL AND lower(trim(action)) IN ('add', 'remove'))
+SELECT graph_id, least(src, dst) AS u, greatest(src, dst) AS v, max(event_time) AS added_at,
+       arg_max(event_id, (event_time, event_id)) AS event_id
+FROM valid GROUP BY ALL HAVING arg_max(a, (event_time, event_id)) = 'add'
+"""
+
 STREAM_VERTEX_DEGREES_SQL = "WITH " + _VALID + """,
 present AS (SELECT * FROM edge_state WHERE action = 'add')
 SELECT graph_id, id, count(*) AS degree

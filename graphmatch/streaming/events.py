@@ -4,12 +4,14 @@ Each event adds or removes an edge ``(src, dst)`` at ``event_time``; events
 arrive at ``received_at``, may be delivered twice (identical copies), arrive
 up to days late, and may be broken (null endpoint, unknown action).
 
-The live edge set is kept as a log-structured table: a streaming aggregation
-keeps, per pair, the event with the latest ``(event_time, event_id)``, and
-every micro-batch appends only the pairs it changed.  The current table is
-the latest change of each pair whose action is ``add``.  Writes are therefore
-proportional to the changes, late events win or lose by event time whatever
-their arrival, and repeated deliveries change nothing.
+No event is ever too late: what was delivered is remembered in tables, not in a
+state that expires.  Copies of an event are recognised by looking it up among the
+delivered events of its date.
+
+The live edge set is a change log: every micro-batch appends the deciding event
+of each pair it touched, and a pair's latest ``(event_time, event_id)`` over all
+batches decides.  From time to time the log is compacted into a snapshot, so that
+reads grow with the edge set and not with its history.
 """
 
 from __future__ import annotations
@@ -18,18 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphmatch.operators import matching as M
-from graphmatch.streaming.sources import read_batches, run_available, write_batch
+from graphmatch.session import persist
+from graphmatch.streaming.sources import finished_batches, read_batches, run_available, write_batch
 
 ACTIONS = ("add", "remove")
-CHANGE_SCHEMA = "graph_id bigint, u bigint, v bigint, event_time timestamp, event_id bigint, action string, batch bigint"
+CHANGE_SCHEMA = "graph_id bigint, u bigint, v bigint, event_time timestamp, event_id bigint, action string"
 EVENT_SCHEMA = (
     "event_id bigint, graph_id bigint, src bigint, dst bigint, action string, "
     "event_time timestamp, received_at timestamp"
 )
-# Copies of an event are assumed to arrive within this delay of each other.
-DEDUP_DELAY = "7 days"
-# Windows stay open for late events for this long after the newest event time.
-LATE_DELAY = "7 days"
+# The change log is compacted after this many batches.
+COMPACT_EVERY = 10
 
 
 def normalized_action() -> Column:
@@ -55,22 +56,33 @@ def broken_events(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- dedup
 
 
-def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str):
-    """Deliver each valid event once to ``<out>/events``; broken ones go to ``<out>/quarantine``.
+def write_new_events(events: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """Write and return the events that no earlier batch of ``table`` has, one copy of each.
 
-    Streaming deduplication by ``event_id`` keeps ids in state until the
-    watermark on ``received_at`` passes them.
+    Copies are identical, so only the dates that occur in ``events`` are looked
+    up; the table is laid out by date.
     """
-    deduped = (
-        events.withWatermark("received_at", DEDUP_DELAY)
-        .dropDuplicates(["event_id", "received_at"])
+    spark, schema = events.sparkSession, f"{EVENT_SCHEMA}, event_date date"
+    once = persist(
+        events.dropDuplicates(["event_id"])
+        .withColumn("event_date", F.coalesce(F.to_date("event_time"), F.lit("1970-01-01").cast("date")))
+        .select(*spark.createDataFrame([], schema).columns)
     )
+    dates = [row[0] for row in once.select("event_date").distinct().collect()]
+    known = read_batches(spark, table, schema, before=batch_id).where(F.col("event_date").isin(dates))
+    fresh = once.join(known.select("event_date", "event_id"), ["event_date", "event_id"], "left_anti")
+    write_batch(fresh, table, batch_id, partition_by="event_date")
+    return read_batches(spark, table, schema, before=batch_id + 1, since=batch_id)
+
+
+def dedup_events(spark: SparkSession, events: DataFrame, out: str, checkpoint: str):
+    """Deliver each valid event once to ``<out>/events``; broken ones go once to ``<out>/quarantine``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(valid_events(batch).select(*[c.split(" ")[0] for c in EVENT_SCHEMA.split(", ")]), f"{out}/events", batch_id)
-        write_batch(broken_events(batch), f"{out}/quarantine", batch_id)
+        write_new_events(valid_events(batch), f"{out}/events", batch_id)
+        write_new_events(broken_events(batch), f"{out}/quarantine", batch_id)
 
-    return run_available(deduped.writeStream.foreachBatch(sink), checkpoint)
+    return run_available(events.writeStream.foreachBatch(sink), checkpoint)
 
 
 def delivered_events(spark: SparkSession, out: str) -> DataFrame:
@@ -80,27 +92,51 @@ def delivered_events(spark: SparkSession, out: str) -> DataFrame:
 # ----------------------------------------------------------- edge state
 
 
-def pair_changes(events: DataFrame) -> DataFrame:
-    """Streaming aggregation: the deciding event of every pair touched."""
-    latest = F.max(F.struct("event_time", "event_id", "action")).alias("last")
-    return (
-        valid_events(events)
-        .select("graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"),
-                "event_time", "event_id", "action")
-        .groupBy("graph_id", "u", "v")
-        .agg(latest)
-        .select("graph_id", "u", "v", "last.event_time", "last.event_id", "last.action")
+def _deciding(changes: DataFrame) -> DataFrame:
+    """The latest change of every pair."""
+    last = F.max(F.struct("event_time", "event_id", "action")).alias("last")
+    return changes.groupBy("graph_id", "u", "v").agg(last).select(
+        "graph_id", "u", "v", "last.event_time", "last.event_id", "last.action"
     )
 
 
-def current_edges(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The live edge set ``(graph_id, u, v, added_at)`` from the change log at ``table``."""
-    changes = read_batches(spark, table, CHANGE_SCHEMA, before)
-    last = changes.groupBy("graph_id", "u", "v").agg(
-        F.max(F.struct("event_time", "event_id", "action")).alias("last")
+def pair_changes(events: DataFrame) -> DataFrame:
+    """The deciding event of every pair that ``events`` touch."""
+    oriented = valid_events(events).select(
+        "graph_id", F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"), "event_time", "event_id", "action"
     )
-    return last.where(F.col("last.action") == "add").select(
-        "graph_id", "u", "v", F.col("last.event_time").alias("added_at")
+    return _deciding(oriented)
+
+
+def _snapshots(table: str) -> str:
+    return f"{table.rstrip('/')}-compacted"
+
+
+def compact_changes(spark: SparkSession, table: str) -> None:
+    """Merge the change log at ``table`` into a snapshot of the deciding change of every pair.
+
+    Pairs in place and removed pairs lie in separate folders: reading the edges
+    skips the removed ones, which are kept so that an older ``add`` that arrives
+    later does not bring a pair back.  A snapshot counts once it is complete.
+    """
+    logged, merged = finished_batches(spark, table), finished_batches(spark, _snapshots(table))
+    if logged and logged[-1] > max(merged, default=-1):
+        write_batch(_state(spark, table), _snapshots(table), logged[-1], partition_by="action")
+
+
+def _state(spark: SparkSession, table: str) -> DataFrame:
+    """The deciding change of every pair; only ``add`` ones are sure to be complete."""
+    merged = max(finished_batches(spark, _snapshots(table)), default=-1)
+    snapshot = read_batches(spark, _snapshots(table), CHANGE_SCHEMA, since=max(merged, 0))
+    if merged >= max(finished_batches(spark, table), default=-1):
+        return snapshot
+    return _deciding(snapshot.unionByName(read_batches(spark, table, CHANGE_SCHEMA, since=merged + 1)))
+
+
+def current_edges(spark: SparkSession, table: str) -> DataFrame:
+    """The live edge set ``(graph_id, u, v, added_at, event_id)`` from the change log at ``table``."""
+    return _state(spark, table).where("action = 'add'").select(
+        "graph_id", "u", "v", F.col("event_time").alias("added_at"), "event_id"
     )
 
 
@@ -121,18 +157,22 @@ def maintain_edge_state(
     degrees: bool = False,
     refresh_matching: bool = False,
     seed: int = 42,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Keep ``<out>/changes`` (the edge-set change log) current from the event stream.
 
     With ``degrees`` every batch also writes the vertex degrees of the new
     edge set to ``<out>/degrees/batch=<id>``; with ``refresh_matching`` it
     recomputes the randomized matching of the new edge set into
-    ``<out>/matching/batch=<id>``.
+    ``<out>/matching/batch=<id>``.  The log is compacted after every
+    ``compact_every`` batches and at the end.
     """
     changes_path = f"{out}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes_path, batch_id)
+        write_batch(pair_changes(batch), changes_path, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_changes(spark, changes_path)
         if not (degrees or refresh_matching):
             return
         edges = current_edges(spark, changes_path)
@@ -142,54 +182,42 @@ def maintain_edge_state(
             run = M.luby_from_pairs(edges.where(F.col("u") != F.col("v")).select("graph_id", "u", "v"), seed)
             write_batch(run.pairs, f"{out}/matching", batch_id)
 
-    query = pair_changes(events).writeStream.outputMode("update").foreachBatch(sink)
-    return run_available(query, checkpoint)
-
-
-def latest_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Rows of the newest batch folder of ``table``."""
-    try:
-        df = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch=*")
-    except Exception:
-        return spark.createDataFrame([], schema)
-    newest = df.agg(F.max("batch")).first()[0]
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return df.where(F.col("batch") == newest).select(*names)
+    query = run_available(events.writeStream.foreachBatch(sink), checkpoint)
+    compact_changes(spark, changes_path)
+    return query
 
 
 # --------------------------------------------------------- hourly counts
 
 
 def hourly_counts(events: DataFrame) -> DataFrame:
-    """Streaming hourly counts of adds, removes and late events per graph."""
-    deduped = events.withWatermark("event_time", LATE_DELAY).dropDuplicates(["event_id", "event_time"])
+    """Adds, removes and late events per graph and UTC hour of event time."""
     action = normalized_action()
     late = F.col("received_at") >= F.col("event_time") + F.expr("INTERVAL 1 HOUR")
-    return deduped.groupBy("graph_id", F.window("event_time", "1 hour").alias("w")).agg(
+    return events.groupBy("graph_id", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.when(action == "add", F.lit(1))).alias("adds"),
         F.count(F.when(action == "remove", F.lit(1))).alias("removes"),
         F.count(F.when(late, F.lit(1))).alias("late"),
     ).select("graph_id", F.col("w.start").alias("window_start"), "adds", "removes", "late")
 
 
-COUNT_SCHEMA = "graph_id bigint, window_start timestamp, adds bigint, removes bigint, late bigint, batch bigint"
+COUNT_SCHEMA = "graph_id bigint, window_start timestamp, adds bigint, removes bigint, late bigint"
 
 
 def count_events_by_hour(spark: SparkSession, events: DataFrame, out: str, checkpoint: str):
-    """Write updated hourly windows per batch to ``<out>/windows``; late events update their window."""
-    query = hourly_counts(events).writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch(batch, f"{out}/windows", batch_id)
-    )
-    return run_available(query, checkpoint)
+    """Write what each batch adds to the hourly windows to ``<out>/windows``, however late its events are."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = write_new_events(batch, f"{out}/events", batch_id)
+        write_batch(hourly_counts(fresh), f"{out}/windows", batch_id)
+
+    return run_available(events.writeStream.foreachBatch(sink), checkpoint)
 
 
 def hourly_table(spark: SparkSession, out: str) -> DataFrame:
-    """Latest version of every window written by :func:`count_events_by_hour`."""
+    """Total of every window over the batches written by :func:`count_events_by_hour`."""
     rows = read_batches(spark, f"{out}/windows", COUNT_SCHEMA)
-    last = rows.groupBy("graph_id", "window_start").agg(
-        F.max_by(F.struct("adds", "removes", "late"), "batch").alias("c")
-    )
-    return last.select("graph_id", "window_start", "c.adds", "c.removes", "c.late")
+    return rows.groupBy("graph_id", "window_start").agg(*(F.sum(c).alias(c) for c in ("adds", "removes", "late")))
 
 
 # ------------------------------------------------- online greedy matching

@@ -11,37 +11,48 @@ batch folders; jobs that look at earlier output read only ``batch < id``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def read_stream(
-    spark: SparkSession, folder: str, glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files in ``folder`` (only names matching ``glob`` when given)."""
-    sample = f"{folder.rstrip('/')}/{glob}" if glob else folder
-    reader = spark.readStream.schema(spark.read.parquet(sample).schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+def read_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table, be it one file or a folder of files."""
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # Spark streams a single file only when it is given as a pattern; this one matches just the table.
+    table = table.rstrip("/")
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one micro-batch's rows to its own folder, replacing a replay's output."""
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table.rstrip('/')}/batch={batch_id}")
+
+
+def finished_batches(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the completely written batches of ``table``, in order; none if there is no table."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(mark.getPath().getParent().getName().split("=")[1]) for mark in found)
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch` (optionally only batches ``< before``)."""
-    try:
-        df = spark.read.option("basePath", table).parquet(f"{table.rstrip('/')}/batch=*")
-    except Exception:
+def read_batches(
+    spark: SparkSession, table: str, schema: str, before: int | None = None, since: int = 0
+) -> DataFrame:
+    """All rows written by :func:`write_batch` in batches ``since <= batch < before``."""
+    wanted = [b for b in finished_batches(spark, table) if b >= since and (before is None or b < before)]
+    if not wanted:
         return spark.createDataFrame([], schema)
-    if before is not None:
-        df = df.where(F.col("batch") < before)
-    names = [f.strip().split(" ")[0] for f in schema.split(",")]
-    return df.select(*names)
+    table, names = table.rstrip("/"), [field.split()[0] for field in schema.split(",")]
+    rows = spark.read.schema(schema).option("basePath", table).parquet(*(f"{table}/batch={b}" for b in wanted))
+    return rows.select(*names)
+
+
+def latest_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Rows of the newest finished batch, which may be none."""
+    return read_batches(spark, table, schema, since=max(finished_batches(spark, table), default=0))
 
 
 def run_available(query_builder, checkpoint: str):

@@ -29,6 +29,7 @@ STRICT = [
     ("a,1", None, "not_integer"),
     ("u,v", None, "header"),
     ("x" * 5000, None, "junk"),
+    ("1,2\r\r", None, "whitespace"),
 ]
 
 

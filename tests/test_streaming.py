@@ -9,7 +9,7 @@ from sqlcheck import assert_same, duck
 from graphmatch.plans import stream_jobs as SJ
 from graphmatch.streaming import events as E
 from graphmatch.streaming import files as FL
-from graphmatch.streaming.sources import read_batches, read_stream
+from graphmatch.streaming.sources import latest_batch, read_batches, read_stream
 
 
 def _split_table(data_dir, scale, table, folder, parts):
@@ -61,8 +61,8 @@ def test_edge_state_and_degrees_across_restarts(spark, event_parts, tmp_out):
     out = os.path.join(tmp_out, "state")
     _run_in_two_sessions(spark, event_parts, lambda s, ev, o, c: E.maintain_edge_state(s, ev, o, c, degrees=True), out)
     base = _view_dir(tmp_out, event_parts, "edge_events")
-    assert_same(E.current_edges(spark, f"{out}/changes"), duck(base, SJ.STREAM_EDGE_STATE_UPSERT_SQL))
-    degrees = E.latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint")
+    assert_same(E.current_edges(spark, f"{out}/changes").drop("event_id"), duck(base, SJ.STREAM_EDGE_STATE_UPSERT_SQL))
+    degrees = latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint")
     assert_same(degrees, duck(base, SJ.STREAM_VERTEX_DEGREES_SQL))
 
 
@@ -89,3 +89,34 @@ def test_incremental_edge_load_exactly_once(spark, data_dir, tmp_out):
     FL.load_edge_lines(spark, read_stream(spark, os.path.join(out, "first"), max_files_per_trigger=1), out, f"{out}/_ckpt")
     base = _view_dir(tmp_out, folder, "edge_lines")
     assert_same(FL.loaded_edges(spark, out), duck(base, SJ.INCREMENTAL_EDGE_FILE_LOAD_SQL))
+
+
+def test_files_in_reverse_order_lose_nothing(spark, event_parts, tmp_out):
+    """A backfill delivers the newest file first, one file per batch."""
+    base = _view_dir(tmp_out, event_parts, "edge_events")
+    for i, name in enumerate(sorted(os.listdir(event_parts), reverse=True)):
+        os.utime(os.path.join(event_parts, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(tmp_out, "reverse")
+    E.dedup_events(spark, read_stream(spark, event_parts, 1), f"{out}/d", f"{out}/d/_ckpt")
+    assert_same(E.delivered_events(spark, f"{out}/d"), duck(base, SJ.STREAM_DEDUP_EVENTS_SQL))
+    E.count_events_by_hour(spark, read_stream(spark, event_parts, 1), f"{out}/h", f"{out}/h/_ckpt")
+    assert_same(E.hourly_table(spark, f"{out}/h"), duck(base, SJ.STREAM_EVENT_COUNTS_BY_HOUR_SQL))
+
+
+def test_compaction_keeps_removed_pairs_out(spark, tmp_out):
+    """Made-up events: a pair is removed, compacted, and then an older add arrives."""
+    table, out = os.path.join(tmp_out, "changes-in"), os.path.join(tmp_out, "compact")
+    rows = [
+        [(1, 1, 2, 1, "add", "2026-01-01 00:00:00"), (2, 1, 3, 4, "add", "2026-01-01 00:00:00")],
+        [(3, 1, 1, 2, "remove", "2026-01-03 00:00:00")],
+        [(4, 1, 1, 2, "add", "2026-01-02 00:00:00")],
+        [(5, 1, 3, 4, "remove", "2026-01-05 00:00:00")],
+    ]
+    left = [{(1, 2), (3, 4)}, {(3, 4)}, {(3, 4)}, set()]
+    for events, want in zip(rows, left):
+        df = spark.createDataFrame(events, "event_id bigint, graph_id bigint, src bigint, dst bigint, action string, at string")
+        df = df.select("*", df["at"].cast("timestamp").alias("event_time"), df["at"].cast("timestamp").alias("received_at")).drop("at")
+        df.coalesce(1).write.mode("append").parquet(table)
+        E.maintain_edge_state(spark, read_stream(spark, table), out, f"{out}/_ckpt", degrees=True, compact_every=1)
+        assert {(r.u, r.v) for r in E.current_edges(spark, f"{out}/changes").collect()} == want
+    assert latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint").count() == 0
