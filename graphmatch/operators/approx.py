@@ -100,6 +100,19 @@ def approx_graph_profile(edges: DataFrame, keys: Sequence[str] = GRAPH_KEYS) ->
     )
 
 
+def number_copies(df: DataFrame) -> DataFrame:
+    """``df`` with equal rows numbered in ``copy``, wherever they are stored.
+
+    Equal rows are counted and then spread out again, in runs of bounded length,
+    so no task sorts or holds all copies of a frequent row.
+    """
+    run, columns = 10_000, df.columns
+    counted = df.groupBy(*columns).agg((F.count(F.lit(1)) - 1).alias("last"))
+    runs = counted.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"last div {run}"))).alias("run"))
+    first = F.col("run") * run
+    return runs.select(*columns, F.explode(F.sequence(first, F.least(first + run - 1, "last"))).alias("copy"))
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
     """Keep each row independently with probability ``fraction``.
 

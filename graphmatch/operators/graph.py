@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from graphmatch.functions.keys import DEFAULT_SEED, round_hash, tie_hash
+from graphmatch.session import persist
 
 GRAPH_KEYS: tuple[str, ...] = ("graph_id",)
 
@@ -111,8 +112,6 @@ def with_endpoint_degrees(
     k = _k(keys)
     hubs = None
     if split_hubs:
-        from graphmatch.session import persist
-
         deg = persist(deg.select(*k, "id", "degree"))
         total = deg.agg(F.sum("degree")).first()[0] or 0
         threshold = max(1, -(-total // HUB_SHARE_INVERSE))
@@ -222,14 +221,14 @@ def residual_edges(
 ) -> DataFrame:
     """Rows of ``edges`` with neither endpoint among ``removed`` ``(keys, id)``.
 
-    Two anti-joins, one per endpoint.  Adaptive execution broadcasts the removed
-    set when it is small at run time and otherwise shuffles; hub keys on the
-    edge side are split by skew-join handling.
+    Two anti-joins, one per endpoint.  The removed set is broadcast when it is
+    small at run time; otherwise Spark splits the partitions of hub vertices.
     """
     k = _k(keys)
-    kept = edges.join(
-        removed.select(*k, F.col("id").alias("src")), [*k, "src"], "left_anti"
-    ).join(removed.select(*k, F.col("id").alias("dst")), [*k, "dst"], "left_anti")
+    removed = persist(removed.select(*k, "id"))  # see join_hot
+    kept = edges.join(removed.withColumnRenamed("id", "src"), [*k, "src"], "left_anti").join(
+        removed.withColumnRenamed("id", "dst"), [*k, "dst"], "left_anti"
+    )
     return kept.select(*edges.columns)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from graphmatch.operators.runlog import algorithm_name, distinct_runs
 
-_FEATURES = ("log_per_core", "log_per_core_luby", "is_luby", "is_greedy")
+_FEATURES = ("log_per_core", "log_per_core_luby", "is_luby", "is_greedy", "set_partitions", "log_partitions")
 # The start-up cost is this fraction of the fastest training run.
 STARTUP_FRACTION = 0.999
 
@@ -32,6 +32,8 @@ def run_features(runs: DataFrame) -> DataFrame:
         (log_per_core * (F.col("algo") == "luby").cast("double")).alias("log_per_core_luby"),
         (F.col("algo") == "luby").cast("double").alias("is_luby"),
         (F.col("algo") == "greedy").cast("double").alias("is_greedy"),
+        F.col("partitions").isNotNull().cast("double").alias("set_partitions"),
+        F.coalesce(F.log(F.greatest("partitions", F.lit(1))), F.lit(0.0)).alias("log_partitions"),
     )
 
 
@@ -80,7 +82,8 @@ def algorithm_choice(runs: DataFrame) -> DataFrame:
     """Faster algorithm per cluster shape and input-size decade, by the learned model.
 
     For each observed ``(cluster, floor(log10(input_edges)))`` the model predicts
-    both algorithms at the bucket's mean input size and cluster size.
+    both algorithms at the bucket's mean input size and cluster size, with the
+    default partitions.
     """
     data = training_runs(runs)
     assembler, model = fit_run_time_model(data)
@@ -91,10 +94,10 @@ def algorithm_choice(runs: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_runs"),
             F.avg("input_edges").alias("input_edges"),
-            F.first("workers").alias("workers"),
-            F.first("cores_per_worker").alias("cores_per_worker"),
-            F.first("partitions").alias("partitions"),
+            F.avg("workers").alias("workers"),
+            F.avg("cores_per_worker").alias("cores_per_worker"),
         )
+        .withColumn("partitions", F.lit(None).cast("int"))
     )
     both = buckets.withColumn("algorithm", F.explode(F.array(F.lit("greedy"), F.lit("luby"))))
     pred = predict_seconds(assembler, model, run_features(both))

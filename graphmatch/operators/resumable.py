@@ -25,6 +25,7 @@ from pyspark.errors import AnalysisException
 from graphmatch.functions.keys import DEFAULT_SEED
 from graphmatch.operators import matching as M
 from graphmatch.operators.graph import GRAPH_KEYS, candidate_pairs
+from graphmatch.streaming.sources import finished_batches, write_batch
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -90,7 +91,8 @@ def _result(spark: SparkSession, state: str, keys: Sequence[str], last: int) ->
     accepted = _read(spark, f"{state}/accepted")
     if accepted is None:
         return spark.createDataFrame([], ", ".join([f"{c} bigint" for c in keys] + ["u bigint", "v bigint", "round_no int"]))
-    return accepted.where(F.col("round") <= last).select(*keys, "u", "v", "round_no")
+    accepted.where(F.col("round") <= last).select(*keys, "u", "v", "round_no").write.mode("overwrite").parquet(f"{state}/matching")
+    return spark.read.parquet(f"{state}/matching")
 
 
 def resumable_luby(
@@ -127,13 +129,10 @@ def resumable_greedy(
     once, so a resumed run continues with exactly the same order.
     """
     spark = edges.sparkSession
-    ranked = _read(spark, f"{state}/ranked")
-    if ranked is None:
+    if not finished_batches(spark, f"{state}/ranked"):  # a half-written order is written anew
         scored = M.greedy_scores(edges, seed, keys)
-        M.greedy_rank(scored, keys).select(*keys, "u", "v", "rank").write.mode("overwrite").parquet(
-            f"{state}/ranked"
-        )
-        ranked = spark.read.parquet(f"{state}/ranked")
+        write_batch(M.greedy_rank(scored, keys).select(*keys, "u", "v", "rank"), f"{state}/ranked", 0)
+    ranked = spark.read.parquet(f"{state}/ranked/batch=0")
     finished, last = _rounds(
         spark, state, ranked, keys, lambda r: F.col("rank"), "min", None, stop_after
     )

@@ -10,18 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RUN_COLUMNS = (
-    "run_id",
-    "graph_id",
-    "algorithm",
-    "status",
-    "started_at",
-    "finished_at",
-    "run_seconds",
-    "reported_size",
-    "reported_rounds",
-    "reported_at",
+RUN_SCHEMA = (
+    "run_id bigint, graph_id bigint, algorithm string, status string, started_at timestamp, finished_at timestamp, "
+    "run_seconds double, reported_size bigint, reported_rounds int, reported_at timestamp"
 )
+RUN_COLUMNS = tuple(field.split()[0] for field in RUN_SCHEMA.split(","))
 
 
 def algorithm_name(col: str = "algorithm", missing: str | None = None) -> F.Column:

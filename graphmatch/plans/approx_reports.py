@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from graphmatch.operators import approx as A
-from graphmatch.sources.tables import edges_table, read_table
+from graphmatch.sources.tables import edges_table
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 42
@@ -38,14 +37,6 @@ def approx_graph_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sampled_edges(spark: SparkSession, base: str) -> DataFrame:
-    """About 1% of each graph's edge rows, chosen by a seeded hash of each row's file position."""
-    rows = read_table(spark, base, "edges").select(
-        "graph_id",
-        "src",
-        "dst",
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.row_index").alias("row_index"),
-    )
-    return A.sample_rows(rows, SAMPLE_FRACTION, SAMPLE_SEED, ["file_path", "row_index"]).select(
-        "graph_id", "src", "dst"
-    )
+    """About 1% of each graph's edge rows, chosen by a seeded hash of each row and its copy number."""
+    rows = A.number_copies(edges_table(spark, base))
+    return A.sample_rows(rows, SAMPLE_FRACTION, SAMPLE_SEED, rows.columns).drop("copy")

@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from graphmatch.operators import learn as L
 from graphmatch.operators import runlog as R
 from graphmatch.session import scratch_dir
-from graphmatch.sources import sinks
 from graphmatch.sources.tables import graphs_table, match_runs_table
+from graphmatch.streaming.sources import finished_batches, latest_batch, write_batch
 
 
 def upsert_run_log(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Merge all run reports into the run table at ``table`` (one row per run).
 
-    The merged table is written to a new folder and returned; merging the same
-    reports again yields the same rows.
+    Each merge writes a new version of the table next to the earlier ones, so a
+    merge that fails leaves the last version in place.  Reports merged again, in
+    any order or split, change nothing.
     """
     table = table or scratch_dir(spark, "run-log")
-    merged = R.merge_run_reports(None, match_runs_table(spark, base))
-    sinks.write_table(merged, table)
-    return spark.read.parquet(table)
+    version = max(finished_batches(spark, table), default=-1)
+    stored = latest_batch(spark, table, R.RUN_SCHEMA) if version >= 0 else None
+    write_batch(R.merge_run_reports(stored, match_runs_table(spark, base)), table, version + 1)
+    return latest_batch(spark, table, R.RUN_SCHEMA)
 
 
 UPSERT_RUN_LOG_SQL = """

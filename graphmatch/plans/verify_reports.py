@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from graphmatch.operators import graph as G
 from graphmatch.operators import verify as V
+from graphmatch.session import scratch_dir
+from graphmatch.sources import sinks
 from graphmatch.sources import text as T
 from graphmatch.sources.tables import (
     edge_lines_table,
@@ -154,8 +156,8 @@ def verify_matching(spark: SparkSession, base: str) -> DataFrame:
 VERIFY_MATCHING_SQL = _ALL + "SELECT run_id, status, CAST(size AS BIGINT) AS size FROM verdict"
 
 
-def verify_runs_job(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict of every succeeded run of a catalogued graph, like the verifier's exit status.
+def verify_runs_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Verdict of every succeeded run of a catalogued graph, written to ``<out>/verdicts``.
 
     Runs without lines verify as ``ok`` with size 0; ``size`` is null unless ``ok``.
     """
@@ -168,12 +170,15 @@ def verify_runs_job(spark: SparkSession, base: str) -> DataFrame:
         .join(graphs_table(spark, base).select("graph_id"), "graph_id", "left_semi")
     )
     v = V.verdicts(inp.pairs, inp.runs, inp.rows, runs, inp.unreadable)
-    return runs.join(v, "run_id").select(
+    verdicts = runs.join(v, "run_id").select(
         "run_id",
         "graph_id",
         "status",
         F.when(F.col("status") == V.STATUS_OK, F.col("size")).cast("bigint").alias("size"),
     )
+    path = f"{out or scratch_dir(spark, 'verify-runs')}/verdicts"
+    sinks.write_table(verdicts, path)
+    return spark.read.parquet(path)
 
 
 VERIFY_RUNS_JOB_SQL = "WITH " + _PAIR_LINES + "," + _GRAPH + "," + _VERDICTS.replace(
@@ -266,9 +271,16 @@ GROUP BY ALL
 """
 
 
-def ingest_matching_files(spark: SparkSession, base: str) -> DataFrame:
-    """Typed pairs of runs whose every line is readable."""
-    return T.ingest_matching_files(matching_lines_table(spark, base))
+def ingest_matching_files(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Typed pairs of runs whose every line is readable.
+
+    They are written to ``<out>/pairs``, and the other runs to ``<out>/unreadable``.
+    """
+    out = out or scratch_dir(spark, "ingest-matching-files")
+    lines = matching_lines_table(spark, base)
+    sinks.write_table(T.unreadable_runs(lines), f"{out}/unreadable")
+    sinks.write_table(T.ingest_matching_files(lines), f"{out}/pairs")
+    return spark.read.parquet(f"{out}/pairs")
 
 
 INGEST_MATCHING_FILES_SQL = "WITH " + _PAIR_LINES + """
