@@ -32,7 +32,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.Rec
     return df.mapInArrow(run, schema)
 
 
-def text_groups(texts: pa.Array, most_bytes: int = 16 << 20) -> Iterator[list[str]]:
+def text_groups(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[list[str]]:
     """Runs of texts of about ``most_bytes``, nulls as empty texts."""
     run, size = [], 0
     for text in texts:

@@ -36,7 +36,7 @@ class _Hashes(dict):
 
     def __missing__(self, token: str) -> int:
         value = crc32(token.encode("utf-8", "surrogatepass"))
-        if len(self) < 500_000 and len(token) < 40:
+        if len(self) < 300_000 and len(token) < 40:
             self[token] = value
         return value
 
@@ -83,16 +83,16 @@ class FtrlModel:
         self.n[slots] = grown
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_ROWS, epochs: int = 3, bits: int = BITS) -> np.ndarray:
-    """Weights learned from ``labelled (doc_id, text, label)``.
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, epochs: int = 3, bits: int = BITS) -> np.ndarray:
+    """Weights learned from the texts of ``docs (doc_id, text)`` that ``labels (doc_id, label)`` names.
 
-    At most ``max_rows`` rows are used, chosen by a hash of ``doc_id``, so that
-    the choice does not depend on how the table is stored.  Rows without an id or
-    label are left out.  Without any row all weights are zero and every score is 0.5.
+    At most ``max_rows`` labels are used, chosen by a hash of ``doc_id``, so that
+    the choice does not depend on how the table is stored.  Labels without an id or
+    value are left out.  Without any, all weights are zero and every score is 0.5.
     """
-    ids = labelled.where("doc_id is not null and label is not null").select("doc_id").distinct()
-    chosen = persist(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    sample = labelled.join(F.broadcast(chosen), "doc_id").where("label is not null")
+    usable = labels.where("doc_id is not null and label is not null").select("doc_id", "label").distinct()
+    chosen = persist(usable.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -109,12 +109,11 @@ def train(labelled: DataFrame, max_rows: int = MAX_ROWS, epochs: int = 3, bits:
         return apply
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [row for batch in batches for row in batch.to_pylist()]
-        rows.sort(key=lambda r: (r["place"], r["slots"], r["label"]))
+        rows = sorted(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         model = FtrlModel(bits)
         for _ in range(epochs):
-            for row in rows:
-                model.learn(np.frombuffer(row["slots"], np.int32), np.frombuffer(row["values"], np.float32), row["label"])
+            for _, label, slots, values in rows:
+                model.learn(np.frombuffer(slots, np.int32), np.frombuffer(values, np.float32), label)
         yield pa.record_batch({"weights": pa.array([model.weights().astype(np.float32).tobytes()], pa.binary())})
 
     ready = sample.select(F.xxhash64("doc_id", F.lit(7)).alias("place"), F.col("text").cast("string"), F.col("label").cast("int"))
@@ -155,5 +154,5 @@ def is_held_out(doc_id: Column) -> Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> np.ndarray:
     """Weights learned from the documents whose quality ``labels (doc_id, quality)`` gives, but for held-out ones."""
-    marks = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label")).distinct()
-    return train(docs.select("doc_id", "text").join(marks, "doc_id"), max_rows)
+    marks = labels.where(~is_held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return train(docs, marks, max_rows)
