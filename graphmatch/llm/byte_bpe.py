@@ -31,7 +31,7 @@ from graphmatch.llm.batches import map_rows, text_groups
 #: How the vocabularies' makers split texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded parts and words that a Python process remembers, and the longest among them.
-CACHED_PARTS, CACHED_LENGTH = 600_000, 48
+CACHED_PARTS, CACHED_LENGTH = 450_000, 48
 #: White space other than single spaces and line ends; a text without it splits safely before each of them.
 _UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]")
 
@@ -83,12 +83,11 @@ NO_RANK = np.int64(1) << 40
 
 
 class ByteBpe:
-    """Encodes and decodes with one vocabulary."""
+    """Encodes with one vocabulary."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN):
         self.ranks = read_ranks(path)
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.n_ranks = max(self.tokens, default=0) + 1
+        self.n_ranks = max(self.ranks.values(), default=0) + 1
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {
             self.ranks[token[:i]] << 32 | self.ranks[token[i:]]: rank
@@ -242,8 +241,6 @@ class ByteBpe:
                 del found[word]
         return out
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -279,10 +276,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def make():
-        bpe = load(ranks_path)
+        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in batch["ids"]]
+            texts = [b"".join(map(tokens.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in batch["ids"]]
             return pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.binary())})
 
         return apply
