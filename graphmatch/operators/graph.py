@@ -98,43 +98,28 @@ HUB_SHARE_INVERSE = 1_000
 
 
 def with_endpoint_degrees(
-    pairs: DataFrame, deg: DataFrame, keys: Sequence[str] = GRAPH_KEYS, split_hubs: bool = True
+    pairs: DataFrame, deg: DataFrame, keys: Sequence[str] = GRAPH_KEYS, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Attach ``deg_u`` and ``deg_v`` to pairs, one equi-join per endpoint.
-
-    A hub shares its join key with every pair it is in, which would put a
-    large share of all pairs in one task.  With ``split_hubs`` the degrees are
-    materialized and the hubs -- at most ``HUB_SHARE_INVERSE`` vertices by
-    construction, so a bounded broadcast -- are joined map-side; only pairs
-    whose endpoint is not a hub go through the shuffled join.  Without hubs
-    the plain joins are used.
+    """Attach ``deg_u`` and ``deg_v`` to ``(keys, *carry, u, v)``.
+
+    A hub shares its join key with every pair it is in, which would put a large
+    share of all pairs in one task.  Hubs -- at most ``HUB_SHARE_INVERSE``
+    vertices by construction, so a bounded broadcast -- are therefore looked up
+    map-side, and only ends that are no hubs go through a shuffled join.
     """
     k = _k(keys)
-    hubs = None
-    if split_hubs:
-        deg = persist(deg.select(*k, "id", "degree"))
-        total = deg.agg(F.sum("degree")).first()[0] or 0
-        threshold = max(1, -(-total // HUB_SHARE_INVERSE))
-        hot = deg.where(F.col("degree") >= threshold)
-        if not hot.isEmpty():
-            hubs = F.broadcast(hot)
-            deg = deg.where(F.col("degree") < threshold)
-    if hubs is None:
-        out = pairs
-        for end in ("u", "v"):
-            rest = deg.select(*k, F.col("id").alias(end), F.col("degree").alias(f"deg_{end}"))
-            out = out.join(rest, [*k, end])
-        return out
-    # Each pair is seen from both ends, every end looks up its degree once
-    # (hubs map-side, others shuffled), and the two ends meet again by pair.
-    ends = pairs.select(*k, "u", "v", F.explode(F.array("u", "v")).alias("id"))
-    looked_up = ends.join(hubs, [*k, "id"]).unionByName(
-        ends.join(hubs.select(*k, "id"), [*k, "id"], "left_anti").join(deg, [*k, "id"])
-    )
-    return looked_up.groupBy(*k, "u", "v").agg(
-        F.max(F.when(F.col("id") == F.col("u"), F.col("degree"))).alias("deg_u"),
-        F.max(F.when(F.col("id") == F.col("v"), F.col("degree"))).alias("deg_v"),
-    )
+    deg = persist(deg.select(*k, "id", "degree"))
+    total = deg.agg(F.sum("degree")).first()[0] or 0
+    threshold = max(1, -(-total // HUB_SHARE_INVERSE))
+    hubs = F.broadcast(deg.where(F.col("degree") >= threshold))
+    rest = deg.where(F.col("degree") < threshold)
+    out = pairs.select(*k, *carry, "u", "v")
+    for end in ("u", "v"):
+        names = {"id": end, "degree": f"deg_{end}"}
+        at_hub = out.join(hubs.withColumnsRenamed(names), [*k, end])
+        others = out.join(hubs.select(*k, F.col("id").alias(end)), [*k, end], "left_anti")
+        out = at_hub.unionByName(others.join(rest.withColumnsRenamed(names), [*k, end]))
+    return out
 
 
 def degree_priority(
@@ -147,7 +132,7 @@ def degree_priority(
     tie-break.  Greedy takes candidates in ascending ``(priority, tie, u, v)``.
     """
     k = _k(keys)
-    counts = pair_counts(edges, keys)
+    counts = persist(pair_counts(edges, keys))
     pairs = counts.where(F.col("u") != F.col("v")).select(*k, "u", "v")
     scored = with_endpoint_degrees(pairs, degrees_from_pair_counts(counts, keys), keys)
     return scored.select(

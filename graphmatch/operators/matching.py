@@ -270,7 +270,7 @@ def greedy_scores(
     far more pairs and so needs far fewer rounds, at a small cost in size.
     """
     k = list(keys)
-    counts = pair_counts(edges, keys)
+    counts = persist(pair_counts(edges, keys))
     pairs = counts.where(F.col("u") != F.col("v")).select(*k, "u", "v")
     scored = with_endpoint_degrees(pairs, degrees_from_pair_counts(counts, keys), keys)
     priority = F.least("deg_u", "deg_v")

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from graphmatch.functions.keys import tie_hash
 from graphmatch.operators import matching as M
+from graphmatch.operators.graph import with_endpoint_degrees
 
 STATUS_OK = "ok"
 STATUS_UNREADABLE = "unreadable"
@@ -26,6 +28,9 @@ STATUS_DUPLICATE = "duplicate_edge"
 STATUS_NOT_SUBSET = "not_subset"
 STATUS_NOT_MATCHING = "not_matching"
 
+#: Runs whose matched vertices share one BIGINT mask.
+RUNS_PER_MASK = 63
+
 
 def graph_rows(*edge_sets: DataFrame) -> DataFrame:
     """Oriented rows ``(graph_id, u, v)`` of one or more edge lists, repeats kept."""
@@ -121,67 +126,70 @@ def ok_runs(verdict: DataFrame, runs: DataFrame) -> DataFrame:
     return verdict.where(F.col("status") == STATUS_OK).select("run_id").join(runs, "run_id")
 
 
-def addable_edges(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> DataFrame:
-    """Non-loop graph pairs with both endpoints free in the run: ``(run_id, u, v)``.
+def _free_pairs(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidates free in some run, with the set of those runs as bits of one number.
 
-    The graph's candidates are joined to each run of that graph, then the
-    run's matched vertices are removed with one anti-join per endpoint.  The
-    join key is the graph, so the runs are broadcast when their counted
-    number fits the broadcast threshold; otherwise the shuffled join relies on
-    adaptive skew splitting, since one graph's candidates share one key.
+    The runs of a graph are numbered in blocks of ``RUNS_PER_MASK``.  Every
+    vertex gets one mask per block of the runs that match it, so an edge meets
+    all runs of a block at once instead of once per run.  Returns
+    ``(graph_id, block, u, v, free)`` with ``free`` not zero, and the numbering
+    ``(run_id, graph_id, block, bit)``.
     """
-    cands = graph.where(F.col("u") != F.col("v"))
-    runs = M.persist(good_runs.select("run_id", "graph_id"))
+    number = F.monotonically_increasing_id()
+    runs = M.persist(
+        good_runs.select("run_id", "graph_id")
+        .orderBy("graph_id")
+        .withColumn("number", number)
+        .select(
+            "run_id",
+            "graph_id",
+            F.floor(F.col("number") / RUNS_PER_MASK).alias("block"),
+            (F.col("number") % RUNS_PER_MASK).cast("int").alias("bit"),
+        )
+    )
     if runs.count() <= M.broadcast_row_limit(runs.sparkSession):
         runs = F.broadcast(runs)
-    per_run = cands.join(runs, "graph_id").select("run_id", "u", "v")
-    ends = pairs.select("run_id", F.explode(F.array("u", "v")).alias("id"))
-    return per_run.join(ends.withColumnRenamed("id", "u"), ["run_id", "u"], "left_anti").join(
-        ends.withColumnRenamed("id", "v"), ["run_id", "v"], "left_anti"
-    ).select("run_id", "u", "v")
+    flag = F.expr("shiftleft(1L, bit)")
+    blocks = runs.groupBy("graph_id", "block").agg(F.bit_or(flag).alias("free"))
+    taken = M.persist(  # written out so that Spark can split hub vertices below
+        pairs.select("run_id", F.explode(F.array("u", "v")).alias("id"))
+        .join(runs, "run_id")
+        .groupBy("graph_id", "block", "id")
+        .agg(F.bit_or(flag).alias("taken"))
+    )
+    free = graph.where(F.col("u") != F.col("v")).join(blocks, "graph_id")
+    for end in ("u", "v"):
+        free = (
+            free.join(taken.withColumnRenamed("id", end), ["graph_id", "block", end], "left")
+            .withColumn("free", F.col("free").bitwiseAND(F.bitwise_not(F.coalesce("taken", F.lit(0)))))
+            .drop("taken")
+            .where(F.col("free") != 0)
+        )
+    return free, runs
+
+
+def _per_run(free: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rows with a ``free`` mask, once for each run whose bit is set."""
+    return free.join(runs, ["graph_id", "block"]).where("shiftright(free, bit) & 1 = 1")
+
+
+def addable_edges(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> DataFrame:
+    """Non-loop graph pairs with both endpoints free in the run: ``(run_id, u, v)``."""
+    return _per_run(*_free_pairs(pairs, good_runs, graph)).select("run_id", "u", "v")
 
 
 def is_maximal(pairs: DataFrame, good_runs: DataFrame, graph: DataFrame) -> DataFrame:
     """``(run_id, is_maximal, n_addable)`` for the given valid runs.
 
-    Counted without listing the addable pairs: of a graph's candidates, those
-    touching the run's matched vertices number the sum of those vertices'
-    candidate degrees minus the candidates with both endpoints matched, so
-    the work grows with the matched vertices' degrees rather than with the
-    whole graph once per run.
+    Pairs free in the same runs are counted together before they are
+    counted per run, so the addable pairs are never listed.
     """
-    cands = graph.where(F.col("u") != F.col("v"))
-    n_cands = cands.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_cands"))
-    cdeg = (
-        cands.select("graph_id", F.explode(F.array("u", "v")).alias("id"))
-        .groupBy("graph_id", "id")
-        .agg(F.count(F.lit(1)).alias("cdeg"))
-    )
-    matched = (
-        pairs.select("run_id", F.explode(F.array("u", "v")).alias("id"))
-        .distinct()
-        .join(good_runs, "run_id")
-    )
-    touch_sum = matched.join(cdeg, ["graph_id", "id"]).groupBy("run_id").agg(
-        F.sum("cdeg").alias("touch_sum")
-    )
-    both = (
-        matched.withColumnRenamed("id", "u")
-        .join(cands, ["graph_id", "u"])
-        .join(matched.select("run_id", F.col("id").alias("v")), ["run_id", "v"], "left_semi")
-        .groupBy("run_id")
-        .agg(F.count(F.lit(1)).alias("both"))
-    )
-    n_addable = (
-        F.coalesce("n_cands", F.lit(0))
-        - F.coalesce("touch_sum", F.lit(0))
-        + F.coalesce("both", F.lit(0))
-    ).cast("bigint")
-    return (
-        good_runs.join(n_cands, "graph_id", "left")
-        .join(touch_sum, "run_id", "left")
-        .join(both, "run_id", "left")
-        .select("run_id", (n_addable == 0).alias("is_maximal"), n_addable.alias("n_addable"))
+    free, runs = _free_pairs(pairs, good_runs, graph)
+    alike = free.groupBy("graph_id", "block", "free").agg(F.count(F.lit(1)).alias("n"))
+    found = _per_run(alike, runs).groupBy("run_id").agg(F.sum("n").alias("n"))
+    n_addable = F.coalesce("n", F.lit(0)).cast("bigint")
+    return good_runs.select("run_id").join(found, "run_id", "left").select(
+        "run_id", (n_addable == 0).alias("is_maximal"), n_addable.alias("n_addable")
     )
 
 
@@ -209,35 +217,33 @@ def matching_quality(
     )
 
 
+def _greedy_scores(pairs: DataFrame, graph_degrees: DataFrame, seed: int, bucketed: bool = False) -> DataFrame:
+    """Greedy order of ``(run_id, graph_id, u, v)``: degrees of the whole graph, then the seeded tie-break."""
+    scored = with_endpoint_degrees(pairs, graph_degrees, carry=("run_id",))
+    priority = F.least("deg_u", "deg_v")
+    if bucketed:
+        priority = F.floor(F.log2(priority)).cast("bigint")
+    return scored.select("run_id", "u", "v", priority.alias("priority"), tie_hash(seed).alias("tie"))
+
+
 def extend_to_maximal(
     pairs: DataFrame,
     good_runs: DataFrame,
     graph: DataFrame,
     graph_degrees: DataFrame,
     seed: int = 42,
+    bucketed: bool = False,
 ) -> DataFrame:
     """Complete valid matchings greedily: ``(run_id, u, v, added)``.
 
     Submitted pairs stay (``added = false``).  The addable pairs of each run
     are then matched greedily in degree order -- smaller endpoint degree in
     the whole graph first, seeded md5 tie-break -- as one distributed loop
-    keyed by run.
+    keyed by run.  ``bucketed`` orders by ``floor(log2(degree))`` instead, which
+    takes far fewer rounds on dense graphs.
     """
-    from graphmatch.functions.keys import tie_hash
-
     free = addable_edges(pairs, good_runs, graph).join(good_runs, "run_id")
-    deg = graph_degrees.select("graph_id", "id", "degree")
-    scored = (
-        free.join(deg.withColumnRenamed("id", "u").withColumnRenamed("degree", "deg_u"), ["graph_id", "u"])
-        .join(deg.withColumnRenamed("id", "v").withColumnRenamed("degree", "deg_v"), ["graph_id", "v"])
-        .select(
-            "run_id",
-            "u",
-            "v",
-            F.least("deg_u", "deg_v").alias("priority"),
-            tie_hash(seed).alias("tie"),
-        )
-    )
+    scored = _greedy_scores(free, graph_degrees, seed, bucketed)
     added = M.greedy_from_scores(scored, ("run_id",)).pairs
     kept = pairs.select("run_id", "u", "v").join(good_runs.select("run_id"), "run_id")
     return kept.withColumn("added", F.lit(False)).unionByName(
@@ -259,21 +265,6 @@ def repair_matching(
     order (a maximal conflict-free subset); then complete with free graph
     pairs in the same order.  ``submitted`` marks pairs taken from the file.
     """
-    from graphmatch.functions.keys import tie_hash
-
-    deg = graph_degrees.select("graph_id", "id", "degree")
-
-    def score(df: DataFrame) -> DataFrame:
-        return (
-            df.join(deg.withColumnRenamed("id", "u").withColumnRenamed("degree", "deg_u"), ["graph_id", "u"])
-            .join(deg.withColumnRenamed("id", "v").withColumnRenamed("degree", "deg_v"), ["graph_id", "v"])
-            .select(
-                "run_id", "u", "v",
-                F.least("deg_u", "deg_v").alias("priority"),
-                tie_hash(seed).alias("tie"),
-            )
-        )
-
     cands = graph.where(F.col("u") != F.col("v"))
     submitted = (
         pairs.select("run_id", "u", "v")
@@ -281,9 +272,10 @@ def repair_matching(
         .join(bad_runs, "run_id")
         .join(cands, ["graph_id", "u", "v"], "left_semi")
     )
-    kept = M.greedy_from_scores(score(submitted), ("run_id",)).pairs.select("run_id", "u", "v")
+    kept = M.greedy_from_scores(_greedy_scores(submitted, graph_degrees, seed), ("run_id",)).pairs.select("run_id", "u", "v")
     extra = M.greedy_from_scores(
-        score(addable_edges(kept, bad_runs, graph).join(bad_runs, "run_id")), ("run_id",)
+        _greedy_scores(addable_edges(kept, bad_runs, graph).join(bad_runs, "run_id"), graph_degrees, seed),
+        ("run_id",),
     ).pairs.select("run_id", "u", "v")
     return kept.withColumn("submitted", F.lit(True)).unionByName(
         extra.withColumn("submitted", F.lit(False))

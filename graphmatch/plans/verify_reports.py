@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from graphmatch.operators import graph as G
 from graphmatch.operators import verify as V
-from graphmatch.session import scratch_dir
+from graphmatch.session import persist, scratch_dir
 from graphmatch.sources import sinks
 from graphmatch.sources import text as T
 from graphmatch.sources.tables import (
@@ -43,7 +43,7 @@ class Inputs:
         return V.verdicts(self.pairs, self.runs, self.rows, subjects, self.unreadable)
 
     def ok_runs(self) -> DataFrame:
-        return V.ok_runs(self.verdicts(), self.runs)
+        return persist(V.ok_runs(self.verdicts(), self.runs))
 
 
 # Cross-check SQL building blocks over the raw tables (DuckDB dialect).
@@ -243,15 +243,19 @@ def extend_to_maximal(spark: SparkSession, base: str) -> DataFrame:
     return V.extend_to_maximal(inp.pairs, inp.ok_runs(), inp.graph, G.degrees(inp.edge_rows))
 
 
+def extend_to_maximal_bucketed(spark: SparkSession, base: str) -> DataFrame:
+    """Each valid matching completed to a maximal one, by degree bucket: fewer rounds on dense graphs."""
+    inp = Inputs(spark, base)
+    return V.extend_to_maximal(inp.pairs, inp.ok_runs(), inp.graph, G.degrees(inp.edge_rows), bucketed=True)
+
+
 def repair_invalid_matching(spark: SparkSession, base: str) -> DataFrame:
-    """Each faulty matching turned into a valid maximal one keeping a greedy subset of its pairs."""
+    """Each faulty matching turned into a valid maximal one keeping a greedy subset of its pairs.
+
+    Of a matching with unreadable lines, the readable ones are repaired.
+    """
     inp = Inputs(spark, base)
-    bad = (
-        inp.verdicts()
-        .where(F.col("status").isin(V.STATUS_DUPLICATE, V.STATUS_NOT_SUBSET, V.STATUS_NOT_MATCHING))
-        .select("run_id")
-        .join(inp.runs, "run_id")
-    )
+    bad = persist(inp.verdicts().where(F.col("status") != V.STATUS_OK).select("run_id").join(inp.runs, "run_id"))
     return V.repair_matching(inp.pairs, bad, inp.graph, G.degrees(inp.edge_rows))
 
 

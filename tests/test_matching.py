@@ -169,8 +169,10 @@ def test_hub_split_degree_join_equals_plain_join(spark):
     rows = [(0, rng.randrange(1, 400)) for _ in range(3000)] + _random_multigraph(rng, 400, 1000)
     edges = edges_df(spark, rows)
     pairs, deg = candidate_pairs(edges), degrees(edges)
-    split = with_endpoint_degrees(pairs, deg, split_hubs=True)
-    plain = with_endpoint_degrees(pairs, deg, split_hubs=False)
+    split = with_endpoint_degrees(pairs, deg)
+    plain = pairs
+    for end in ("u", "v"):
+        plain = plain.join(deg.withColumnsRenamed({"id": end, "degree": f"deg_{end}"}), ["graph_id", end])
     cols = ["graph_id", "u", "v", "deg_u", "deg_v"]
     assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, plain.select(*cols).collect()))
 
