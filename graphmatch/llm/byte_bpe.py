@@ -19,6 +19,7 @@ import base64
 import re
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from graphmatch.llm.batches import map_rows, text_groups
 
 #: How the vocabularies' makers split texts before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded parts and words that a Python process remembers, and the longest among them.
-CACHED_PARTS, CACHED_LENGTH = 450_000, 48
+#: Encoded words that a Python process remembers, and the longest among them.
+CACHED_WORDS, CACHED_LENGTH = 450_000, 48
 #: White space other than single spaces and line ends; a text without it splits safely before each of them.
 _UNEVEN_SPACE = re.compile(r"\s\s|[^\S \n]")
 
@@ -42,6 +43,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _key(part: str) -> str:
+    """What a part is remembered under: a word without the space before it, any other part with one more."""
+    return part[1:] if part[0] == " " and part[1:] and not part[1].isspace() else " " + part
+
+
 class RankQueue:
     """Buckets of entries by rank; a bitmap finds the lowest rank in use."""
 
@@ -98,8 +104,8 @@ class ByteBpe:
         self.pair_keys = np.array([*sorted(pairs), np.iinfo(np.int64).max])
         self.pair_ranks = np.array([*(pairs[k] for k in sorted(pairs)), NO_RANK])
         self.split = regex.compile(pattern).findall
-        self.parts: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.kept = 0
 
     def merge_one(self, part: bytes) -> list[int]:
         """Token ids of one part, one merge at a time."""
@@ -203,21 +209,24 @@ class ByteBpe:
 
     def _encode_parts(self, texts: list[str]) -> list[bytes]:
         """Token ids of texts that are split by the pattern."""
-        split = list(map(self.split, texts))
-        if len(self.parts) > CACHED_PARTS:
-            self.parts = {}
-        fresh = list(set().union(*split).difference(self.parts))
-        data = [part.encode() for part in fresh]
+        split = [list(map(_key, parts)) for parts in map(self.split, texts)]
+        known = self.known
+        fresh = list(set().union(*split).difference(known))
+        data = [(key[1:] if key[0] == " " else " " + key).encode() for key in fresh]
         whole = [self.ranks.get(d) for d in data]
         merged = iter(self.merge([d for d, rank in zip(data, whole) if rank is None]))
-        found = self.parts
-        for part, rank in zip(fresh, whole):
-            found[part] = next(merged) if rank is None else rank.to_bytes(4, "little")
-        coded = [b"".join(map(found.__getitem__, parts)) for parts in split]
-        for part in fresh:
-            if len(part) > CACHED_LENGTH:
-                del found[part]
-        return coded
+        for key, rank in zip(fresh, whole):
+            known[key] = next(merged) if rank is None else rank.to_bytes(4, "little")
+        return [known[keys[0]] if len(keys) == 1 else b"".join(map(known.__getitem__, keys)) for keys in split]
+
+    def _forget(self) -> None:
+        """Drop long keys, and the latest ones beyond the limit: frequent words come up early."""
+        known = self.known
+        for key in [key for key in islice(reversed(known), len(known) - self.kept) if len(key) > CACHED_LENGTH]:
+            del known[key]
+        while len(known) > CACHED_WORDS:
+            known.popitem()
+        self.kept = len(known)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text, as 32-bit numbers.
@@ -226,23 +235,18 @@ class ByteBpe:
         A text with single spaces and line ends only is therefore looked up word
         by word, each with the space before it; other texts are split as a whole.
         """
-        if len(self.words) > CACHED_PARTS:
-            self.words = {}
         even = [not _UNEVEN_SPACE.search(text) for text in texts]
         spaced = [text.replace("\n", " \n").split(" ") if e else [] for text, e in zip(texts, even)]
         firsts = [words.pop(0) if e else text for text, words, e in zip(texts, spaced, even)]
-        fresh = list(set().union(*spaced).difference(self.words))
-        coded = self._encode_parts(firsts + [w if w[:1] == "\n" else " " + w for w in fresh])
-        found = self.words
-        found.update(zip(fresh, coded[len(firsts) :]))
-        out = [np.frombuffer(b"".join([first, *map(found.__getitem__, words)]), np.int32) for first, words in zip(coded, spaced)]
-        for word in fresh:
-            if len(word) > CACHED_LENGTH:
-                del found[word]
+        fresh = list(set().union(*spaced).difference(self.known))
+        coded = self._encode_parts(firsts + [word if word[:1] == "\n" else " " + word for word in fresh])
+        known = self.known
+        known.update(zip(fresh, coded[len(firsts) :]))
+        out = [np.frombuffer(b"".join([first, *map(known.__getitem__, words)]), np.int32) for first, words in zip(coded, spaced)]
+        self._forget()
         return out
 
 
-
 @lru_cache(maxsize=1)
 def load(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """The vocabulary of this Python process, kept from task to task."""
