@@ -40,6 +40,24 @@ def spanning_links(rows: np.ndarray, cols: np.ndarray, match: np.ndarray) -> tup
     return np.concatenate(left), np.concatenate(right)
 
 
+def link_forest(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the links ``(x, y)`` that join two ids not joined by the links before them."""
+    above: dict[int, int] = {}
+
+    def top(i: int) -> int:
+        while (up := above.get(i, i)) != i:
+            above[i] = i = above.get(up, up)
+        return i
+
+    needed = np.zeros(len(x), bool)
+    for k, (a, b) in enumerate(zip(x.tolist(), y.tolist())):
+        a, b = top(a), top(b)
+        if a != b:
+            above[a] = b
+            needed[k] = True
+    return x[needed], y[needed]
+
+
 def group_labels(links: DataFrame) -> DataFrame:
     """``(id, component)`` for every id in ``links (x, y)``; the component is its smallest id."""
     ends = links.select(F.explode(F.array("x", "y")).alias("id")).distinct()
