@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphmatch.llm.batches import map_rows
+from graphmatch.llm.batches import free_name, map_rows
 from graphmatch.llm.links import group_labels, spanning_links
 from graphmatch.session import persist
 
@@ -166,11 +166,16 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller ``doc_id``.
+    """One row of ``docs`` for each group of near-duplicates, with all columns.
 
-    All columns are returned.  Rows that share a ``doc_id`` are one document
-    and stay or go together; rows without one stay.
+    The row with the smallest ``doc_id`` stays; rows without one come last.  Rows
+    that repeat an id, and rows without one, are compared like any other.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    dropped = persist(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    row = free_name(docs, "row")
+    rows = persist(docs.withColumn(row, F.monotonically_increasing_id()))  # written out, so that the numbers stay
+    groups = near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_distance)
+    ids = rows.select(F.col(row).alias("at"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"))
+    placed = persist(groups.select(F.col("doc_id").alias("at"), "component_id").join(ids, "at"))
+    first = placed.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "version", "at")).getField("at").alias("at"))
+    dropped = persist(placed.select("at").join(first, "at", "left_anti").withColumnRenamed("at", row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)
