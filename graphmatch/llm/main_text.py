@@ -1,7 +1,8 @@
 """The main text of web pages, by scoring the tree of elements.
 
 Elements that never hold the article (menus, footers, adverts, forms, comments
-and the like, by tag, role or class name) are left out.  Every remaining block
+and the like, by tag, role or class name) are left out, but a form or an element
+with such a role or name stays if it holds most of the page's prose.  Every remaining block
 of text passes points for its length and commas to its ancestors, fewer the
 farther away they are, and an element's points are discounted by its share of
 linked text.  The best element is kept, with those of its siblings that score
@@ -24,7 +25,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>=]++|=)*+)>|<[!?][^>]*+>""",
     re.S,
 )
-_ATTRIBUTE = re.compile(r"""(?i)\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_ATTRIBUTE = re.compile(r"""([^\s"'=/>]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements whose content is not markup.
@@ -33,7 +34,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements inside a line of text; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold the article.
-DROPPED = set("aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea video".split())
+DROPPED = set("aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea video".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
 #: Words in class names and ids of such elements.
 DROPPED_NAMES = set(
@@ -52,34 +53,38 @@ PARAGRAPHS = {"p", "pre", "blockquote", "li", "td", "th", "dd", "dt", "h1", "h2"
 class Element:
     """An open or closed element, with what its subtree adds up to."""
 
-    __slots__ = ("tag", "parent", "dropped", "points", "size", "linked")
+    __slots__ = ("tag", "parent", "dropped", "marked", "points", "size", "linked", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
-        self.points, self.size, self.linked = 0.0, 0, 0
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+        self.points, self.size, self.linked, self.prose = 0.0, 0, 0, 0
 
     @property
     def score(self) -> float:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
 
-def _is_dropped(tag: str, attributes: str, in_article: bool) -> bool:
+def _judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is dropped, and whether it is only marked as one that seldom holds the article."""
     if tag in DROPPED or tag == "header" and not in_article:
-        return True
+        return True, False
+    marked = tag == "form"
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return False, marked
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             for words in map(_NAME_PART.findall, value.split()):
                 words = [w.lower() for w in words]
                 if words and words[0] not in ("has", "no", "with", "without") and not DROPPED_NAMES.isdisjoint(words):
-                    return True
-        elif name == "role" and value.lower() in DROPPED_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+                    marked = True
+        elif name == "role":
+            marked = marked or value.lower() in DROPPED_ROLES
+        elif name == "hidden" or name == "aria-hidden" and value == "true":
+            return True, False
         elif name == "style" and re.search(r"display\s*:\s*none", value):
-            return True
-    return False
+            return True, False
+    return marked and tag in INLINE, marked
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -97,6 +102,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             place = next(e for e in reversed(stack) if e.tag not in INLINE)
             place.size += len(block)
             place.linked += min(linked, len(block))
+            if place.tag in PARAGRAPHS or len(block) >= 25:
+                place.prose += max(len(block) - linked, 0)
             blocks.append((place, block))
         text.clear()
         linked = 0
@@ -139,7 +146,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         elif tag == "br":
             text.append("\n")
         if tag not in VOID:
-            element = Element(tag, stack[-1], stack[-1].dropped or _is_dropped(tag, found["attributes"], opened["article"] + opened["main"] > 0))
+            dropped, marked = _judge(tag, found["attributes"], opened["article"] + opened["main"] > 0)
+            element = Element(tag, stack[-1], stack[-1].dropped or dropped, marked)
             elements.append(element)
             stack.append(element)
             opened[tag] += 1
@@ -148,9 +156,23 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     return elements, blocks
 
 
+def drop_marked(elements: list[Element]) -> None:
+    """Drop the marked elements that hold no more than half of the page's prose, with all they contain."""
+    for element in reversed(elements):  # children come after their parents
+        if element.parent:
+            element.parent.prose += element.prose
+    for element in elements:
+        if element.parent:
+            element.dropped |= element.parent.dropped or element.marked and 2 * element.prose <= elements[0].prose
+        if element.dropped:
+            element.size = element.linked = 0
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by a space; empty without any."""
     elements, blocks = read_blocks(html or "")
+    drop_marked(elements)
+    blocks = [(place, block) for place, block in blocks if not place.dropped]
     if not blocks:
         return ""
     for place, block in blocks:

@@ -26,6 +26,15 @@ def test_article_is_all_that_remains(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_wrappers_with_telling_names_keep_their_text():
+    prose = "<p>Rain fell all day, and the river rose, slowly, to the bridge.</p>" * 3
+    menu = '<div class="sidebar"><p>Other, stories, to read.</p></div>'
+    for start in ('<div class="page-with-sidebar">', '<article class="post category-social">', '<form id="aspnetForm">'):
+        text = main_text.main_text(f"<body>{start}{prose}{menu}")
+        assert text.count("river") == 3 and "Other" not in text
+    assert main_text.main_text('<p>See the <a href="/hidden-gems" title="id=ad">old mill</a>, if you are near it.</p>') == "See the old mill, if you are near it."
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Made-up chats; each letter is a turn.
     chats = {1: "abcd", 2: "ab", 3: "abcd", 4: "abx", 5: "b", 6: "a", None: "q", 7: "ba"}
