@@ -5,8 +5,8 @@ and the like, by tag, role or class name) are left out, but a form or an element
 with such a role or name stays if it holds most of the page's prose.  Every remaining block
 of text passes points for its length and commas to its ancestors, fewer the
 farther away they are, and an element's points are discounted by its share of
-linked text.  The best element is kept, with those of its siblings that score
-well too.
+linked text.  The best element is kept, with those of its siblings that hold
+paragraphs or headings and are not mostly links.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ DROPPED_NAMES = set(
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: An element that has ended this way is not looked for outside of these.
 SCOPES = {"table", "ul", "ol", "dl", "td", "th", "body", "html"}
-PARAGRAPHS = {"p", "pre", "blockquote", "li", "td", "th", "dd", "dt", "h1", "h2", "h3", "h4", "h5", "h6", "figcaption"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "td", "th", "dd", "dt", "figcaption"}
 
 
 class Element:
@@ -191,12 +192,9 @@ def main_text(html: str | None) -> str:
         around = around.parent
     kept = {around or best}  # an article element is kept whole
     if not around and best.parent:
-        enough = max(10.0, 0.2 * best.score)
         for e in elements:
-            if e.parent is best.parent and e.size:
-                prose = e.tag == "p" and e.linked < 0.25 * e.size and e.size > 80
-                if e.score >= enough or prose or e.tag in ("h1", "h2"):
-                    kept.add(e)
+            if e.parent is best.parent and e.size and (e.tag in HEADINGS or e.prose and 2 * e.linked < e.size):
+                kept.add(e)
     inside = set()
     for e in elements:
         if e in kept or e.parent in inside:

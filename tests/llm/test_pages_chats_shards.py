@@ -35,6 +35,13 @@ def test_wrappers_with_telling_names_keep_their_text():
     assert main_text.main_text('<p>See the <a href="/hidden-gems" title="id=ad">old mill</a>, if you are near it.</p>') == "See the old mill, if you are near it."
 
 
+def test_short_sections_and_headings_stay():
+    paragraph = "<p>" + "Rain fell all day, and the river rose, slowly, to the bridge. " * 5 + "</p>"
+    links = "<div><p><a href=x>Some other story that you may like to read</a></p></div>"
+    text = main_text.main_text(f"<div><div>{paragraph * 10}</div><h3>Later</h3><div><p>It stopped.</p></div>{links}</div>")
+    assert text.endswith("bridge. Later It stopped.")
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Made-up chats; each letter is a turn.
     chats = {1: "abcd", 2: "ab", 3: "abcd", 4: "abx", 5: "b", 6: "a", None: "q", 7: "ba"}
