@@ -53,6 +53,14 @@ def test_snapshots_collapse_to_the_longest(spark):
     assert conversations.render_conversations(table.limit(0)).count() == 0
 
 
+def test_turns_without_conversation_stay_apart(spark):
+    # Made-up chats.
+    rows = [(None, 0, "user", "p"), (None, 1, "user", "q"), (None, 1, "user", "q"), (None, 2, "user", "r"), (1, 0, "user", "r"), (1, 1, "user", "s")]
+    table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = sorted((r.conv_id or 0, r.n_turns, r.copies, r.text.count("<|im_end|>")) for r in conversations.render_conversations(table).collect())
+    assert found == [(0, 1, 1, 1), (0, 1, 2, 1), (1, 2, 1, 2)]
+
+
 def test_shards_are_even_and_stable(spark, tmp_out):
     names = [f"s{i}" for i in range(10)]
     full, less = sharding.fill_slots(names), sharding.fill_slots(names[:-1])
