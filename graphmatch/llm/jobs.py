@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 
 from graphmatch.llm import (
     byte_bpe,
+    centroids,
     conversations,
+    fill_in_middle,
+    fingerprints,
     line_templates,
     main_text,
+    neighbours,
     packing,
     quality_model,
     quality_rules,
@@ -98,3 +102,37 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of its near-duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, base, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def fingerprinted_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint of every document, compared with those of its edited text and of the next document.
+
+    In the edited text the start of the next document, by id, replaces the second half.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    paired = neighbours.with_next(fingerprints.add_sketch(docs), "doc_id", F.xxhash64("text"), ["text", "sketch"])
+    n = F.length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = paired.select("*", F.concat(F.substring("text", F.lit(1), n - half), F.substring("next_text", F.lit(1), half)).alias("edited"))
+    sketched = fingerprints.add_sketch(edited, "edited", "edited_sketch")
+    return sketched.select(
+        "doc_id",
+        n.cast("bigint").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("sketch")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
+        fingerprints.resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        fingerprints.resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
+
+
+def rearranged_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, with digests of that text and of the original rebuilt from it."""
+    return fill_in_middle.add_restored_digest(fill_in_middle.fill_in_middle(read_table(spark, base, "documents")))
+
+
+def clustered_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every usable vector, with the summed distances and a digest of its centroid."""
+    placed = centroids.cluster_vectors(read_table(spark, base, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return placed.withColumn("centroid_sha256", digest).drop("centroid")
