@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import islice
@@ -103,6 +104,7 @@ class ByteBpe:
         }
         self.pair_keys = np.array([*sorted(pairs), np.iinfo(np.int64).max])
         self.pair_ranks = np.array([*(pairs[k] for k in sorted(pairs)), NO_RANK])
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.split = regex.compile(pattern).findall
         self.known: dict[str, bytes] = {}
         self.kept = 0
@@ -219,6 +221,9 @@ class ByteBpe:
             known[key] = next(merged) if rank is None else rank.to_bytes(4, "little")
         return [known[keys[0]] if len(keys) == 1 else b"".join(map(known.__getitem__, keys)) for keys in split]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
     def _forget(self) -> None:
         """Drop long keys, and the latest ones beyond the limit: frequent words come up early."""
         known = self.known
@@ -253,24 +258,30 @@ def load(path: str, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(path, pattern)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs (doc_id, text)``; ``ids`` is an array of token ids.
 
-    Null and empty texts have no ids.  ``ranks_path`` must name the same file
-    on every machine.
+    With ``decode``, ``decoded`` holds the bytes that the ids stand for, made from the ids
+    alone with the same copy of the vocabulary.  Null and empty texts have no ids, rows that repeat
+    or lack an id are encoded like others, and an empty table gives no rows.
+    ``ranks_path`` must name the same file on every machine.
     """
 
-    def make():
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(ranks_path, pattern)
+        for batch in batches:
+            at = 0
+            for texts in text_groups(batch["text"]):
+                coded = bpe.encode(texts)
+                ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
+                made = {"doc_id": batch["doc_id"].slice(at, len(texts)), "ids": pa.ListArray.from_arrays(ends, np.concatenate(coded))}
+                if decode:
+                    made["decoded"] = pa.array(map(bpe.decode, coded), pa.binary())
+                yield pa.record_batch(made)
+                at += len(texts)
 
-        def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            coded = [ids for texts in text_groups(batch["text"]) for ids in bpe.encode(texts)]
-            ends = np.cumsum([0, *map(len, coded)], dtype=np.int32)
-            return pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(ends, np.concatenate(coded))})
-
-        return apply
-
-    return map_rows(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), make, "doc_id bigint, ids array<int>")
+    schema = "doc_id bigint, ids array<int>" + (", decoded binary" if decode else "")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -280,10 +291,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """
 
     def make():
-        tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+        bpe = load(ranks_path)
 
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:
-            texts = [b"".join(map(tokens.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in batch["ids"]]
+            texts = [bpe.decode(x.values.to_numpy()) if x.is_valid else b"" for x in batch["ids"]]
             return pa.record_batch({"doc_id": batch["doc_id"], "ids": batch["ids"], "decoded": pa.array(texts, pa.binary())})
 
         return apply

@@ -71,7 +71,7 @@ def vector_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token counts and digests of every document's byte-level BPE ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, base, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_texts(read_table(spark, base, "documents"), ranks, decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

@@ -30,7 +30,9 @@ def test_bpe_matches_tiktoken_and_decodes_back(docs):
     for row in rows:
         text = "no id" if row.doc_id is None else TEXTS[row.doc_id] or ""
         assert row.ids == known.encode_ordinary(text) and bytes(row.decoded).decode() == text
-    assert byte_bpe.encode_texts(docs.limit(0), path).count() == 0
+    in_one_pass = byte_bpe.encode_texts(docs, path, decode=True).collect()
+    assert sorted(map(tuple, in_one_pass), key=str) == sorted(map(tuple, rows), key=str)
+    assert byte_bpe.encode_texts(docs.limit(0), path, decode=True).count() == 0
 
 
 def test_one_merge_at_a_time_gives_the_same():
