@@ -73,13 +73,14 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     """Maximal conversations as training text: ``(conv_id, n_turns, copies, text)``.
 
     Each turn reads ``<|im_start|>role``, a line end, the text and ``<|im_end|>``.
-    A missing role reads ``unknown`` and a missing text is empty.  Rows without
+    A missing role reads ``unknown`` and a missing text is empty.  Turns with equal numbers
+    come in the order in which they were compared, and repeated rows count once.  Rows without
     ``conv_id`` are conversations of one turn each.  An empty table gives an empty result.
     """
     kept = persist(maximal_conversations(conversations))
-    turns = conversations.select("conv_id", "turn", "role", "text").join(kept, "conv_id")
+    turns = _hashed_turns(conversations).join(kept, "conv_id")
     said = F.transform(
-        F.array_sort(F.collect_set(F.struct("turn", F.xxhash64("role", "text").alias("h"), "role", "text"))),
+        F.array_sort(F.collect_set(F.struct("turn", "h", "g", "role", "text"))),
         lambda t: _said(t["role"], t["text"]),
     )
     whole = turns.groupBy("conv_id", "n_turns", "copies").agg(F.array_join(said, "\n").alias("text"))

@@ -1,18 +1,19 @@
 """The main text of web pages, by scoring the tree of elements.
 
 Elements that never hold the article (menus, footers, adverts, forms, comments
-and the like, by tag, role or class name) are left out, but a form or an element
-with such a role or name stays if it holds most of the page's prose.  Every remaining block
+and the like, by tag, role or class name) are left out.  Forms and elements that only have a name like
+``sidebar`` or ``widget`` stay where the page has next to no prose without them, and
+adverts, notices and comments only where it has none.  Every remaining block
 of text passes points for its length and commas to its ancestors, fewer the
 farther away they are, and an element's points are discounted by its share of
 linked text.  The best element is kept, with those of its siblings that hold
-paragraphs or headings and are not mostly links.
+paragraphs or headings and are not mostly links, but without its lists of links.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -36,13 +37,19 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
 #: Elements that never hold the article.
 DROPPED = set("aside audio button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea video".split())
 DROPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
-#: Words in class names and ids of such elements.
-DROPPED_NAMES = set(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
-    cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination
-    popup promo promotion related replies respond search share sharing sidebar signup social sponsor sponsored subscribe
+#: Words in class names and ids of elements that seldom hold the article, but may be wrapped around it.
+WRAPPER_NAMES = set(
+    """banner breadcrumb breadcrumbs footer masthead menu nav navbar navigation pager pagination search sidebar social
     toolbar topbar widget""".split()
 )
+#: Words in class names and ids of adverts, notices, comments and the like.
+DROPPED_NAMES = set(
+    """ad ads advert adverts advertisement advertising comment comments consent cookie cookies disqus gdpr login modal
+    newsletter notice overlay popup promo promotion related replies respond share sharing signup sponsor sponsored
+    subscribe""".split()
+)
+#: Wrappers come back where the prose without them is less than this share of theirs.
+NEXT_TO_NOTHING = 0.25
 #: An open element of the first kind ends when one of the second kind begins.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 #: An element that has ended this way is not looked for outside of these.
@@ -54,10 +61,12 @@ PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "td", "th", "dd", "dt",
 class Element:
     """An open or closed element, with what its subtree adds up to."""
 
-    __slots__ = ("tag", "parent", "dropped", "marked", "points", "size", "linked", "prose")
+    __slots__ = ("tag", "parent", "block", "dropped", "mark", "titled", "points", "size", "linked", "prose")
 
-    def __init__(self, tag: str, parent: Element | None, dropped: bool, marked: bool = False):
-        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+    def __init__(self, tag: str, parent: Element | None, dropped: bool, mark: str = ""):
+        self.tag, self.parent, self.dropped, self.mark = tag, parent, dropped, mark
+        self.block = parent.block if parent and tag in INLINE else self  # what a line of text here belongs to
+        self.titled = tag in ("h1", "main")
         self.points, self.size, self.linked, self.prose = 0.0, 0, 0, 0
 
     @property
@@ -65,27 +74,27 @@ class Element:
         return self.points * (1 - self.linked / self.size) if self.size else 0.0
 
 
-def _judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is dropped, and whether it is only marked as one that seldom holds the article."""
+def _judge(tag: str, attributes: str, in_article: bool) -> tuple[bool, str]:
+    """Whether an element is dropped, and otherwise the word that marks it as one that seldom holds the article."""
     if tag in DROPPED or tag == "header" and not in_article:
-        return True, False
-    marked = tag == "form"
+        return True, ""
+    mark = "form" if tag == "form" else ""
     if not attributes or tag in ("html", "body", "main"):
-        return False, marked
+        return False, mark
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name in ("class", "id"):
             for words in map(_NAME_PART.findall, value.split()):
                 words = [w.lower() for w in words]
-                if words and words[0] not in ("has", "no", "with", "without") and not DROPPED_NAMES.isdisjoint(words):
-                    marked = True
+                if words and words[0] not in ("has", "no", "with", "without"):
+                    mark = next((w for w in words if w in DROPPED_NAMES), mark or next((w for w in words if w in WRAPPER_NAMES), ""))
         elif name == "role":
-            marked = marked or value.lower() in DROPPED_ROLES
+            mark = mark or (value.lower() if value.lower() in DROPPED_ROLES else "")
         elif name == "hidden" or name == "aria-hidden" and value == "true":
-            return True, False
+            return True, ""
         elif name == "style" and re.search(r"display\s*:\s*none", value):
-            return True, False
-    return marked and tag in INLINE, marked
+            return True, ""
+    return bool(mark) and tag in INLINE, mark
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
@@ -95,12 +104,13 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     text: list[str] = []
     opened: Counter[str] = Counter()
     linked = at = 0
+    last = html.rfind(">")
 
     def flush() -> None:
         nonlocal linked
         block = " ".join("".join(text).split())
         if block:
-            place = next(e for e in reversed(stack) if e.tag not in INLINE)
+            place = stack[-1].block
             place.size += len(block)
             place.linked += min(linked, len(block))
             if place.tag in PARAGRAPHS or len(block) >= 25:
@@ -121,7 +131,7 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             flush()
         del stack[depth:]
 
-    while found := _MARKUP.search(html, at):
+    while at <= last and (found := _MARKUP.search(html, at)):  # no tag ends after the last bracket
         add(html[at : found.start()])
         at = found.end()
         if not found["tag"]:
@@ -147,8 +157,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         elif tag == "br":
             text.append("\n")
         if tag not in VOID:
-            dropped, marked = _judge(tag, found["attributes"], opened["article"] + opened["main"] > 0)
-            element = Element(tag, stack[-1], stack[-1].dropped or dropped, marked)
+            dropped, mark = _judge(tag, found["attributes"], opened["article"] + opened["main"] > 0)
+            element = Element(tag, stack[-1], stack[-1].dropped or dropped, mark)
             elements.append(element)
             stack.append(element)
             opened[tag] += 1
@@ -158,13 +168,41 @@ def read_blocks(html: str) -> tuple[list[Element], list[tuple[Element, str]]]:
 
 
 def drop_marked(elements: list[Element]) -> None:
-    """Drop the marked elements that hold no more than half of the page's prose, with all they contain."""
+    """Drop the marked elements, with all they contain, unless they are wrapped around the page's prose.
+
+    Elements with the same word are judged together, as a page may put each
+    paragraph in a wrapper of its own, and from the outside in: inside of a wrapper that stays,
+    marked elements are judged by the prose beside them there.
+    """
     for element in reversed(elements):  # children come after their parents
         if element.parent:
             element.parent.prose += element.prose
+            element.parent.titled |= element.titled
+    within = {elements[0]: elements[0]}  # nearest marked element at or above each one
+    inside: dict[Element, dict[str, list[Element]]] = defaultdict(lambda: defaultdict(list))
+    for element in elements[1:]:
+        above = within[element.parent]
+        within[element] = element if element.mark else above
+        if element.mark and not element.dropped:
+            inside[above][element.mark].append(element)
+    places = [elements[0]]
+    while places:
+        place = places.pop()
+        groups = sorted(inside[place].values(), key=lambda group: -sum(e.prose for e in group))
+        left = place.prose - sum(e.prose for group in groups for e in group)
+        # A comment or notice never holds the page's title.
+        firm = lambda group: group[0].mark in DROPPED_NAMES and not any(e.titled for e in group)
+        for group in sorted(groups, key=firm):
+            prose = sum(e.prose for e in group)
+            if prose and (left == 0 if firm(group) else left < NEXT_TO_NOTHING * prose):
+                left += prose
+                places += group
+            else:
+                for element in group:
+                    element.dropped = True
     for element in elements:
         if element.parent:
-            element.dropped |= element.parent.dropped or element.marked and 2 * element.prose <= elements[0].prose
+            element.dropped |= element.parent.dropped
         if element.dropped:
             element.size = element.linked = 0
 
@@ -197,13 +235,16 @@ def main_text(html: str | None) -> str:
                 kept.add(e)
     inside = set()
     for e in elements:
-        if e in kept or e.parent in inside:
+        if e in kept or e.parent in inside and not (e.tag in ("ul", "ol") and 2 * e.linked > e.size):
             inside.add(e)
     return " ".join(block for place, block in blocks if place in inside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``; no text is an empty string."""
+    """``(page_id, url, text)`` for every row of ``pages (page_id, url, html)``; no text is an empty string.
+
+    Null and empty pages have no text, repeated rows are extracted each, and an empty table gives no rows.
+    """
 
     def make():
         def apply(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -1,6 +1,9 @@
 """Main text of pages, conversation snapshots and shard placement."""
 
 from collections import Counter
+from time import process_time
+
+import xxhash
 
 from graphmatch.llm import conversations, main_text, sharding
 
@@ -42,6 +45,46 @@ def test_short_sections_and_headings_stay():
     assert text.endswith("bridge. Later It stopped.")
 
 
+def test_comments_and_notices_never_replace_the_article():
+    one, six = "<p>Rain fell all day, and the river rose, slowly, to the bridge.</p>", "<p>Great, really great, I loved it, thanks, all of you.</p>" * 6
+    text = "Rain fell all day, and the river rose, slowly, to the bridge."
+    for other in (f'<div id="disqus_thread">{six}</div>', f'<div class="cookie-consent">{six}</div>'):
+        assert main_text.main_text(f"<body><article>{one}</article>{other}") == text
+    wrapped = "".join(f'<div class="elementor-widget">{one}</div>' for _ in range(6))
+    assert main_text.main_text(f'<body>{wrapped}<div class="sidebar"><p>Other, stories, to read.</p></div>') == " ".join([text] * 6)
+    links = "".join(f'<li><a href="/{i}">Another story that you may like</a></li>' for i in range(8))
+    assert main_text.main_text(f"<article>{one}<ul><li>One</li></ul><ul>{links}</ul></article>") == f"{text} One"
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    for piece in ("<p ", "<font>ab <p>cd"):
+        times = []
+        for copies in (20_000, 80_000):
+            start = process_time()
+            main_text.main_text(piece * copies)
+            times.append(process_time() - start)
+        assert times[1] < 10 * times[0] + 0.5
+
+
+def by_hash(role, text):
+    """The hash that orders turns of equal numbers, from the public xxHash library."""
+    value = 42
+    for part in (role, text):
+        value = xxhash.xxh64_intdigest(int(part is None).to_bytes(4, "little"), value)
+        value = value if part is None else xxhash.xxh64_intdigest(part.encode(), value)
+    return value - (value >> 63 << 64)
+
+
+def test_turns_with_equal_numbers_have_one_order(spark):
+    # Made-up chats: all turns but the last share a number, and odd ones are logged again with one turn more.
+    chats = {i: [(0, "user", f"{i // 2}-{j}") for j in range(5)] + [(1, None, "end")] * (i % 2) for i in range(20)}
+    table = spark.createDataFrame([(i, *t) for i, turns in chats.items() for t in turns], "conv_id bigint, turn bigint, role string, text string")
+    found = {r.conv_id: r.text for r in conversations.render_conversations(table).collect()}
+    in_order = {i: sorted(turns, key=lambda t: (t[0], by_hash(*t[1:]))) for i, turns in chats.items() if i % 2}
+    say = lambda turn: f"<|im_start|>{turn[1] or 'unknown'}\n{turn[2]}<|im_end|>"
+    assert found == {i: "\n".join(map(say, turns)) for i, turns in in_order.items()}
+
+
 def test_snapshots_collapse_to_the_longest(spark):
     # Made-up chats; each letter is a turn.
     chats = {1: "abcd", 2: "ab", 3: "abcd", 4: "abx", 5: "b", 6: "a", None: "q", 7: "ba"}
