@@ -66,6 +66,17 @@ def persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def persist_table(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the session's checkpoint folder and read back.
+
+    For loops that rename columns in every round: a checkpoint remembers which columns were
+    equal or not null, which would make Spark plan each round longer than the one before.
+    """
+    path = scratch_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_hot(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table aggregated by ``on`` when a few keys hold much of ``rows``.
 

@@ -10,6 +10,7 @@ from graphmatch.plans import jobs as JB
 from graphmatch.plans import matching_reports as MR
 from graphmatch.plans import run_reports as RR
 from graphmatch.plans import verify_reports as VR
+from graphmatch.sources.sinks import read_matching, write_matching
 
 
 @pytest.fixture
@@ -53,6 +54,21 @@ def test_graph_without_pairs_gets_a_folder(spark, base, tmp_out):
     assert {f"graph_id={g}" for g in known} <= set(os.listdir(f"{tmp_out}/matching"))
 
 
+@pytest.mark.parametrize("single_file", [False, True])
+def test_files_follow_the_size_of_each_matching(spark, tmp_out, single_file):
+    off = "spark.sql.adaptive.coalescePartitions.enabled"  # it would join these few rows in one task
+    spark.conf.set(off, "false")
+    small = spark.range(900).selectExpr("id % 300 graph_id", "-id u", "id + 1 v")  # three pairs in each graph
+    pairs = small.unionByName(spark.range(8000).selectExpr("bigint(1000) graph_id", "id u", "id + 8000 v")).repartition(8)
+    graphs = spark.range(280, 340).selectExpr("id graph_id")  # forty of them have no pairs
+    write_matching(pairs, f"{tmp_out}/m", single_file=single_file, graphs=graphs, rows_per_file=1000)
+    spark.conf.unset(off)
+    files = {f: [n for n in os.listdir(f"{tmp_out}/m/{f}") if n.startswith("part-")] for f in os.listdir(f"{tmp_out}/m") if "=" in f}
+    assert {len(files[f"graph_id={g}"]) for g in range(300)} == {1} and {len(files[f"graph_id={g}"]) for g in range(300, 340)} == {0}
+    assert len(files["graph_id=1000"]) == 1 if single_file else 1 < len(files["graph_id=1000"]) <= 8
+    assert _rows(read_matching(spark, f"{tmp_out}/m")) == _rows(pairs)
+
+
 def test_half_written_order_is_written_anew(spark, base, tmp_out):
     want = _rows(MR.resume_greedy_after_stop(spark, base, f"{tmp_out}/a"))
     assert _rows(spark.read.parquet(f"{tmp_out}/a/matching")) == want
