@@ -30,8 +30,10 @@ from graphmatch.llm.batches import text_groups
 
 WINDOW = 4096
 END_ID = 2
-#: Token ids of words that one task remembers, and the longest word among them.
+#: Words whose token ids a Python process remembers, and the longest word among them.
 CACHED_WORDS, CACHED_LENGTH = 800_000, 64
+#: Characters that are encoded at once.
+GROUP_LENGTH = 1 << 20
 
 #: One piece of a document: where it starts there, and where it lies in its sequence.
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -52,6 +54,7 @@ class WordTokenizer:
         self.is_end = np.zeros(max(vocabulary.values()) + 1, bool)
         self.is_end[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.cached_words = CACHED_WORDS
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
@@ -81,7 +84,7 @@ class WordTokenizer:
             known[word] = known[stem] + known[mark]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known = {}
         # Lower-casing A-Z beforehand changes no id and leaves fewer words to learn.
         split = [t.encode().lower().decode().replace("\n", " ").split(" ") for t in texts]
@@ -163,23 +166,32 @@ def _table(sequences: list[list], first: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    window: int = WINDOW,
+    end_id: int = END_ID,
+    cached_words: int = CACHED_WORDS,
+) -> DataFrame:
     """Pieces of all ``docs (doc_id, text)`` in sequences of at most ``window`` tokens.
 
     ``ids`` holds a piece's token ids as little-endian 32-bit numbers; every
     document ends with ``end_id``, so a null or empty text is that one token.
     Each token lies in exactly one piece.  Rows are packed where they are read,
     without a shuffle: rows that repeat or lack a ``doc_id`` are packed like
-    others.  ``tokenizer_path`` must name the same file on every machine.
+    others, and an empty table gives none.  ``tokenizer_path`` must name the same file on
+    every machine.  ``cached_words`` bounds the words that each Python process remembers,
+    about 200 bytes each; fewer take less memory and more time.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, windows = load(tokenizer_path), OpenWindows(window)
+        tokenizer.cached_words = cached_words
         done: list[list] = []
         size, number = 0, TaskContext.get().partitionId() << 33
         end = int(end_id).to_bytes(4, "little")
         for batch in batches:
-            coded = (ids for texts in text_groups(batch["text"]) for ids in tokenizer.encode(texts))
+            coded = (ids for texts in text_groups(batch["text"], GROUP_LENGTH) for ids in tokenizer.encode(texts))
             for doc, ids in zip(batch["doc_id"].to_pylist(), coded):
                 ids += end
                 tokens = len(ids) // 4
