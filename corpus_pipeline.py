@@ -38,8 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Token ids of all documents, packed into training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Token ids of all documents, packed into training sequences.
+
+    Few words are remembered, as the Python processes also hold what the stages before keep.
+    """
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), cached_words=200_000)
 
 
 STAGES = [
