@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphmatch.functions.keys import tie_hash
+from graphmatch.operators import capacity as C
 from graphmatch.operators import graph as G
 from graphmatch.operators import improve as I
 from graphmatch.operators import matching as M
@@ -47,6 +49,23 @@ SELECT graph_id, least(x, y) AS u, greatest(x, y) AS v, count(*) AS weight FROM
 """
 
 
+def capacity_matching(spark: SparkSession, base: str, capacity: int = 15) -> DataFrame:
+    """A main supplier for every customer, closest trading partners first: ``(custkey, suppkey, n_lines)``.
+
+    No supplier gets more than ``capacity`` customers; a customer whose suppliers
+    are all full has none.
+    """
+    orders = read_table(spark, base, "orders").select(F.col("o_custkey").alias("member"), F.col("o_orderkey").alias("order"))
+    lines = read_table(spark, base, "lineitem").select(F.col("l_suppkey").alias("host"), F.col("l_orderkey").alias("order"))
+    traded = orders.dropna().join(lines.dropna(), "order").groupBy("member", "host").agg(F.count("*").alias("n_lines"))
+    traded = persist(traded.withColumn("tie", tie_hash(42, "member", "host")))
+    main = C.assign_with_capacity(traded, [F.desc("n_lines"), "tie", "member", "host"], capacity)
+    found = traded.join(main, ["member", "host"]).select("member", "host", "n_lines")
+    return traded.select("member").distinct().join(found, "member", "left").select(
+        F.col("member").cast("bigint").alias("custkey"), F.col("host").cast("bigint").alias("suppkey"), "n_lines"
+    )
+
+
 def pair_parts_ordered_together(spark: SparkSession, base: str) -> DataFrame:
     """Parts paired with one they were ordered with, each part at most once: ``(u, v, round_no)``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from graphmatch.session import scratch_dir
 from graphmatch.streaming import events as E
 from graphmatch.streaming import files as FL
+from graphmatch.streaming import repair as R
 from graphmatch.sources.tables import table_path
 from graphmatch.streaming.sources import latest_batch, read_batches, read_stream
 
@@ -60,6 +61,13 @@ def stream_live_matching_refresh(spark: SparkSession, base: str, out: str | None
     return latest_batch(spark, f"{out}/matching", "graph_id bigint, u bigint, v bigint, round_no int")
 
 
+def live_matching_repair(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Partner of every vertex of the live graphs, in a matching repaired after every batch of changes."""
+    out, ckpt = _dirs(spark, "live-matching-repair", out)
+    R.repair_live_matching(spark, read_stream(spark, table_path(base, "live_changes")), out, ckpt)
+    return R.live_partners(spark, out)
+
+
 def stream_event_counts_by_hour(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Hourly add, remove and late-arrival counts by event time."""
     out, ckpt = _dirs(spark, "stream-hourly-counts", out)

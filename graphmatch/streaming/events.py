@@ -16,6 +16,8 @@ reads grow with the edge set and not with its history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,18 +126,23 @@ def compact_changes(spark: SparkSession, table: str) -> None:
         write_batch(_state(spark, table), _snapshots(table), logged[-1], partition_by="action")
 
 
-def _state(spark: SparkSession, table: str) -> DataFrame:
-    """The deciding change of every pair; only ``add`` ones are sure to be complete."""
+def _state(spark: SparkSession, table: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The deciding change of every pair; only ``add`` ones are sure to be complete.
+
+    ``only`` picks all changes of the wanted pairs before any are shuffled.
+    """
     merged = max(finished_batches(spark, _snapshots(table)), default=-1)
-    snapshot = read_batches(spark, _snapshots(table), CHANGE_SCHEMA, since=max(merged, 0))
+    snapshot = only(read_batches(spark, _snapshots(table), CHANGE_SCHEMA, since=max(merged, 0)))
     if merged >= max(finished_batches(spark, table), default=-1):
         return snapshot
-    return _deciding(snapshot.unionByName(read_batches(spark, table, CHANGE_SCHEMA, since=merged + 1)))
+    return _deciding(snapshot.unionByName(only(read_batches(spark, table, CHANGE_SCHEMA, since=merged + 1))))
 
 
-def current_edges(spark: SparkSession, table: str) -> DataFrame:
+def current_edges(
+    spark: SparkSession, table: str, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """The live edge set ``(graph_id, u, v, added_at, event_id)`` from the change log at ``table``."""
-    return _state(spark, table).where("action = 'add'").select(
+    return _state(spark, table, only).where("action = 'add'").select(
         "graph_id", "u", "v", F.col("event_time").alias("added_at"), "event_id"
     )
 

@@ -5,6 +5,7 @@ import pytest
 from brute import candidates, greedy_sweep, is_valid_maximal
 from conftest import edges_df
 
+from graphmatch.operators import capacity as C
 from graphmatch.operators import graph as G
 from graphmatch.operators import improve as I
 from graphmatch.operators import matching as M
@@ -98,3 +99,24 @@ def test_text_paths(spark, tmp_out):
     assert TJ.match_text_files(spark, empty).count() == 0
     with pytest.raises(ValueError):
         TJ.match_text_files(spark, graph, "blossom")
+
+
+@pytest.mark.parametrize("capacity, broadcast", [(1, "10m"), (3, "10m"), (3, "-1")])
+def test_capacity_matching_equals_a_sweep(spark, capacity, broadcast):
+    rng = random.Random(capacity)
+    pairs = {(rng.randrange(60), 9 if rng.random() < 0.3 else rng.randrange(15)) for _ in range(300)}
+    rows = [(m, h, rng.randrange(5)) for m, h in sorted(pairs)]
+    room, host = Counter(), {}
+    for weight, m, h in sorted((w, m, h) for m, h, w in rows):
+        if m not in host and room[h] < capacity:
+            host[m] = h
+            room[h] += 1
+    df = spark.createDataFrame(rows, "member bigint, host bigint, weight int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = C.assign_with_capacity(df, ["weight", "member", "host"], capacity).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, got)) == sorted(host.items())
+    assert C.assign_with_capacity(df.where("false"), ["weight", "member", "host"], capacity).count() == 0

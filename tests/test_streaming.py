@@ -1,6 +1,7 @@
 """Streaming jobs fed in several micro-batches, stopped and restarted."""
 
 import os
+import random
 
 import duckdb
 import pytest
@@ -9,6 +10,7 @@ from sqlcheck import assert_same, duck
 from graphmatch.plans import stream_jobs as SJ
 from graphmatch.streaming import events as E
 from graphmatch.streaming import files as FL
+from graphmatch.streaming import repair as R
 from graphmatch.streaming.sources import latest_batch, read_batches, read_stream
 
 
@@ -120,3 +122,33 @@ def test_compaction_keeps_removed_pairs_out(spark, tmp_out):
         E.maintain_edge_state(spark, read_stream(spark, table), out, f"{out}/_ckpt", degrees=True, compact_every=1)
         assert {(r.u, r.v) for r in E.current_edges(spark, f"{out}/changes").collect()} == want
     assert latest_batch(spark, f"{out}/degrees", "graph_id bigint, id bigint, degree bigint").count() == 0
+
+
+def test_live_matching_changes_only_where_it_must(spark, tmp_out):
+    """Made-up events on two graphs: after each batch the matching is maximal and intact pairs stay."""
+    table, out = os.path.join(tmp_out, "changes-in"), os.path.join(tmp_out, "repair")
+    rng, edges, last, before, number = random.Random(3), {}, {}, set(), 0
+    for size in (60, 25, 25, 10):
+        rows = []
+        for _ in range(size):
+            number += 1
+            g, a, b, at = rng.randrange(2), rng.randrange(14), rng.randrange(14), rng.randrange(1000)
+            if before and rng.random() < 0.4:
+                g, a, b = rng.choice(sorted(before))
+            action = rng.choice(["add", "remove"] if before else ["add"])
+            rows.append((number, g, a, b, action, at))
+            pair = (g, min(a, b), max(a, b))
+            if (at, number) > last.get(pair, (-1, 0)):
+                last[pair], edges[pair] = (at, number), action == "add"
+        df = spark.createDataFrame(rows + rows[:3], "event_id bigint, graph_id bigint, src bigint, dst bigint, action string, at bigint")
+        df = df.selectExpr("event_id", "graph_id", "src", "dst", "action", "timestamp_seconds(at) AS event_time")
+        df.coalesce(1).write.mode("append").parquet(table)
+        R.repair_live_matching(spark, read_stream(spark, table), out, f"{out}/_ckpt", compact_every=2)
+        got = {(r.graph_id, r.id): r.partner for r in R.live_partners(spark, out).collect()}
+        now = {pair for pair, there in edges.items() if there}
+        assert set(got) == {(g, x) for g, u, v in now for x in (u, v)}
+        pairs = {(g, x, y) for (g, x), y in got.items() if y is not None and x < y}
+        assert all(y is None or got[g, y] == x != y for (g, x), y in got.items())
+        assert before & now <= pairs <= now
+        assert not any(u != v and got[g, u] is None and got[g, v] is None for g, u, v in now)
+        before = pairs
