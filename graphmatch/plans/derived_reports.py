@@ -10,6 +10,7 @@ from graphmatch.operators import capacity as C
 from graphmatch.operators import graph as G
 from graphmatch.operators import improve as I
 from graphmatch.operators import matching as M
+from graphmatch.operators import schedule as SC
 from graphmatch.plans import matching_sql as S
 from graphmatch.session import persist, scratch_dir
 from graphmatch.sources import sinks
@@ -66,6 +67,11 @@ def capacity_matching(spark: SparkSession, base: str, capacity: int = 15) -> Dat
     )
 
 
+def schedule_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """A time slot for every pair of each table graph, so that no vertex is busy twice in one slot."""
+    return SC.schedule_pairs(G.candidate_pairs(edges_table(spark, base)))
+
+
 def pair_parts_ordered_together(spark: SparkSession, base: str) -> DataFrame:
     """Parts paired with one they were ordered with, each part at most once: ``(u, v, round_no)``.
 

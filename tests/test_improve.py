@@ -9,6 +9,7 @@ from graphmatch.operators import capacity as C
 from graphmatch.operators import graph as G
 from graphmatch.operators import improve as I
 from graphmatch.operators import matching as M
+from graphmatch.operators import schedule as SC
 from graphmatch.operators import verify as V
 from graphmatch.plans import text_jobs as TJ
 
@@ -120,3 +121,22 @@ def test_capacity_matching_equals_a_sweep(spark, capacity, broadcast):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(map(tuple, got)) == sorted(host.items())
     assert C.assign_with_capacity(df.where("false"), ["weight", "member", "host"], capacity).count() == 0
+
+
+def test_schedules_never_use_a_vertex_twice_in_a_slot(spark):
+    rng = random.Random(6)
+    graphs = {
+        1: [(a, b) for a in range(12) for b in range(12)],  # every slot count is tight here
+        2: [(0, b) for b in range(40)] + [(1, b) for b in range(40)],
+        3: [(rng.randrange(50), rng.randrange(50)) for _ in range(120)],
+        4: [(7, 8), (8, 7), (9, 9)],
+    }
+    edges = spark.createDataFrame([(g, a, b) for g, rows in graphs.items() for a, b in rows], "graph_id bigint, src bigint, dst bigint")
+    got = SC.schedule_pairs(G.candidate_pairs(edges)).collect()
+    for g, rows in graphs.items():
+        mine = [r for r in got if r.graph_id == g]
+        assert sorted((r.u, r.v) for r in mine) == candidates(rows)
+        most = max(Counter(x for p in candidates(rows) for x in p).values())
+        assert all(1 <= r.slot <= 2 * most - 1 for r in mine)
+        assert max(Counter((x, r.slot) for r in mine for x in (r.u, r.v)).values()) == 1
+    assert SC.schedule_pairs(G.candidate_pairs(edges.where("src = dst"))).count() == 0
