@@ -7,9 +7,9 @@ hold a digit count as variable fields.  A line that consists mostly of such
 fields, like a row of a table, only recurs where its exact text does.
 
 Nothing compares all lines pair by pair.  A line of a few tokens has a key for each
-token that may differ.  A longer one has keys of a few tokens each, taken from
-places spread over the line; similar lines agree in some of them, and each line is
-then compared with the first line that has the same key.
+token that may differ.  A longer one is cut into one piece more than it has tokens that may
+differ, so similar lines have at least one piece in common.  Each line is compared with the
+first line that has the same piece, and with the others only if none of those is similar.
 
 A template that occurs in several documents stays in the one with the smallest
 id and is dropped from the others, so text that was copied is not lost.
@@ -17,8 +17,6 @@ id and is dropped from the others, so text that was copied is not lost.
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +33,6 @@ ALIKE = 0.8
 MIN_LOOSE = 5
 #: From this length on, several tokens may differ.
 MIN_SAMPLED = 10
-#: Keys of a longer line, and the places each takes tokens from, as shares of the line.
-SAMPLES = 8
-_draw = random.Random(42)
-_PLACES = [[_draw.random() for _ in range(2)] for _ in range(SAMPLES)]
 #: Dropped line numbers are looked up in blocks of this many lines.
 _BLOCK = 1000
 
@@ -81,31 +75,64 @@ def file_lines(docs: DataFrame) -> DataFrame:
         "line_no",
         F.when(counts, F.when(F.col("constant"), F.xxhash64("tokens")).otherwise(exact)).alias("line_key"),
         F.xxhash64(n, F.slice("tokens", 1, DEPTH)).alias("lead"),
-        F.when(F.col("constant") & n.between(MIN_LOOSE, MIN_SAMPLED - 1), F.transform("tokens", lambda token, i: F.xxhash64(i, token))).alias("fields"),
+        F.when(F.col("constant") & n.between(MIN_LOOSE, MIN_SAMPLED - 1), F.transform("tokens", lambda token, i: F.hash(i, token))).alias("fields"),
         F.when(F.col("constant") & (n >= MIN_SAMPLED), small).alias("sketch"),
     )
 
 
+def _spread(h: Column) -> Column:
+    """A small hash as a large one, so that sums of different tokens differ."""
+    return F.xxhash64(h).bitwiseAND(F.lit(2**58 - 1))
+
+
 def loose_keys(lines: DataFrame) -> DataFrame:
-    """``lines`` with ``key``, in one row per key; similar lines share some of theirs.
+    """``lines`` with ``key``, in one row per key; similar lines share at least one of theirs.
 
     A key of a short line leaves out one token, so lines that share it are similar.
-    Those of a longer line hold a few tokens each and only lead to candidates.
+    Those of a longer line are its pieces and only lead to candidates.
     """
-    every = F.aggregate("fields", F.lit(0).cast("bigint"), lambda total, h: total.bitwiseXOR(h))
-    one_less = F.transform("fields", lambda h, i: F.when(i >= DEPTH, F.xxhash64("lead", i, F.col("every").bitwiseXOR(h))))
-    place = lambda share: F.get("sketch", (DEPTH + F.floor((F.size("sketch") - DEPTH) * share)).cast("int"))
-    samples = F.array(*(F.xxhash64("lead", F.lit(i), *map(place, shares)) for i, shares in enumerate(_PLACES)))
-    keyed = lines.withColumn("every", every).withColumn("key", F.explode(F.when(F.col("sketch").isNull(), one_less).otherwise(samples)))
+    every = F.aggregate("fields", F.lit(0).cast("bigint"), lambda total, h: total + _spread(h))
+    one_less = F.transform("fields", lambda h, i: F.when(i >= DEPTH, F.xxhash64("lead", i, F.col("every") - _spread(h))))
+    n = F.size("sketch")
+    n_pieces = (n - F.ceil(ALIKE * n) + 1).cast("int")
+
+    def start(i: Column) -> Column:
+        return (DEPTH + F.floor(i * (n - DEPTH) / n_pieces)).cast("int")
+
+    pieces = F.transform(
+        F.sequence(F.lit(0), n_pieces - 1), lambda i: F.xxhash64("lead", i, F.slice("sketch", start(i) + 1, start(i + 1) - start(i)))
+    )
+    keyed = lines.withColumn("every", every).withColumn("key", F.explode(F.when(F.col("sketch").isNull(), one_less).otherwise(pieces)))
     return keyed.where("key is not null").drop("every")
 
 
-def similar_lines(sketches: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of ``pairs (line_key, first_key, ...)`` whose lines agree in enough tokens."""
-    second, first = sketches.select("line_key", "sketch"), sketches.select(F.col("line_key").alias("first_key"), F.col("sketch").alias("first_sketch"))
-    equal = F.size(F.filter(F.zip_with("sketch", "first_sketch", lambda a, b: a == b), lambda same: same))
-    both = pairs.join(second, "line_key").join(first, "first_key")
-    return both.where(equal >= ALIKE * F.size("sketch")).select(*pairs.columns)
+def _alike(a: str, b: str) -> Column:
+    """Whether two sketches of one length agree in enough tokens."""
+    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return equal >= ALIKE * F.size(a)
+
+
+def lines_seen_before(shared: DataFrame) -> DataFrame:
+    """``(line_key)`` of those lines of ``shared`` that are similar to one whose ``first_doc`` is smaller."""
+    keys = loose_keys(shared).select("key", "line_key", F.col("sketch").isNull().alias("sure"), "first_doc")
+    first = F.min(F.struct("first_doc", "line_key")).alias("first")
+    groups = keys.groupBy("key").agg(first, F.max("first_doc").alias("latest"), F.count("*").alias("n_lines")).where("first.first_doc < latest")
+    groups = groups.select("key", F.col("first.first_doc").alias("first_seen"), F.col("first.line_key").alias("first_key"), "n_lines")
+    # Written out, the groups are shuffled anew for the join, which lets Spark split a frequent one.
+    met = persist(keys.join(persist(groups), "key"))
+    later = met.where("first_seen < first_doc")
+    sketches = shared.where("sketch is not null").select("line_key", "sketch")
+    pairs = later.where("not sure").select("line_key", "first_key").distinct()
+    pairs = pairs.join(sketches, "line_key").join(sketches.toDF("first_key", "first_sketch"), "first_key")
+    found = persist(later.where("sure").select("line_key").unionByName(pairs.where(_alike("sketch", "first_sketch")).select("line_key")).distinct())
+    # Similarity does not carry over: a line may be unlike the first one of a group and like a later one.
+    others = met.where("not sure and n_lines > 2 and line_key <> first_key").select("key", "line_key", "first_doc")
+    left = persist(others.join(later.select("line_key").distinct(), "line_key", "left_semi").join(found, "line_key", "left_anti"))
+    others = others.join(left.select("key").distinct(), "key", "left_semi").join(sketches, "line_key")
+    others = persist(others.select("key", F.col("first_doc").alias("seen"), F.col("sketch").alias("other")))
+    left = persist(left.join(sketches, "line_key"))
+    more = left.join(others, (left["key"] == others["key"]) & (F.col("seen") < F.col("first_doc")) & _alike("sketch", "other"), "left_semi")
+    return found.unionByName(more.select("line_key").distinct())
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
@@ -116,24 +143,18 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """
     filed = persist(file_lines(docs)).where("line_key is not null")
     lines = filed.select("doc", "version", "line_no", "line_key")
-    ends = [F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc")]
+    loose = F.col("fields").isNotNull() | F.col("sketch").isNotNull()
+    ends = [F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"), F.max(loose).alias("loose")]
     distinct = persist(filed.groupBy("lead", "line_key").agg(*ends))
-    several = distinct.groupBy("lead").agg(F.min("first_doc").alias("a"), F.max("last_doc").alias("b"), F.count("*").alias("n"))
+    several = distinct.where("loose").groupBy("lead").agg(F.min("first_doc").alias("a"), F.max("last_doc").alias("b"), F.count("*").alias("n"))
     leaves = persist(several.where("a < b and n > 1").select("lead"))
-    inexact = filed.where("fields is not null or sketch is not null").select("lead", "line_key", "fields", "sketch")
-    shared = persist(inexact.join(leaves, "lead", "left_semi").dropDuplicates(["line_key"]))
-    met_in = distinct.select("line_key", "first_doc", "last_doc")
-    keys = loose_keys(shared).select("key", "line_key", F.col("sketch").isNull().alias("sure")).join(met_in, "line_key")
-    first = F.min(F.struct("first_doc", "line_key")).alias("first")
-    spread = keys.groupBy("key").agg(first, F.max("last_doc").alias("last_doc")).where("first.first_doc < last_doc")
-    spread = spread.select("key", F.col("first.first_doc").alias("first_seen"), F.col("first.line_key").alias("first_key"))
-    # Written out, the templates are shuffled anew for the joins, which lets Spark split a frequent one.
-    met = keys.select("key", "line_key", "sure").join(persist(spread), "key").where("line_key <> first_key")
-    pairs = persist(met.select("line_key", "first_key", F.col("first_seen").alias("first_doc"), "sure").distinct())
-    alike = pairs.where("sure").unionByName(similar_lines(shared, pairs.where("not sure")))
-    same = met_in.where("first_doc < last_doc").select("line_key", "first_doc")
-    first = same.unionByName(alike.select("line_key", "first_doc")).groupBy("line_key").agg(F.min("first_doc").alias("first_doc"))
-    return lines.join(persist(first), "line_key").where("first_doc < doc").drop("line_key", "first_doc")
+    inexact = filed.where(loose).select("lead", "line_key", "fields", "sketch")
+    shared = inexact.join(leaves, "lead", "left_semi").dropDuplicates(["line_key"])
+    shared = persist(shared.join(distinct.where("loose").select("line_key", "first_doc"), "line_key"))
+    same = distinct.where("first_doc < last_doc").select("line_key", "first_doc", F.lit(False).alias("before"))
+    before = lines_seen_before(shared).select("line_key", F.lit(None).cast("bigint").alias("first_doc"), F.lit(True).alias("before"))
+    known = same.unionByName(before).groupBy("line_key").agg(F.min("first_doc").alias("first_doc"), F.max("before").alias("before"))
+    return lines.join(persist(known), "line_key").where("before or first_doc < doc").select("doc", "version", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

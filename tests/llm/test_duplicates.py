@@ -152,6 +152,18 @@ def test_most_similar_lines_of_one_leaf_are_found(spark):
     assert not found - by_hand and len(found) >= 0.98 * len(by_hand)
 
 
+def test_lines_unlike_the_first_of_their_group_are_found(spark):
+    """Earlier lines with half of a line's words must not hide a later one with nearly all of them."""
+    draw = random.Random(11)
+    line = draw.choices(WORDS, k=18)
+    half = [[w if draw.random() < 0.5 else f"other{'x' * k}{'y' * i}" for i, w in enumerate(line)] for k in range(60)]
+    lines = [["in", "the", *words] for words in [*half, line, ["edited", *line[1:9], "twice", *line[10:]]]]
+    by_hand = {j for j, b in enumerate(lines) if any(sum(map(str.__eq__, a, b)) >= 0.8 * len(b) for a in lines[:j])}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id bigint, text string")
+    assert 61 in by_hand
+    assert {row.doc for row in line_templates.recurring_lines(docs).collect()} == by_hand
+
+
 def test_rows_of_numbers_recur_only_exactly(spark):
     rows = ["12 40 7", "3 9 88", "1 2 3 4 5 6 7 8 9 10 11 12", "1 2 3 4 5 6 7 8 9 10 11 13"]
     assert left_of(spark, f"{rows[0]}\n{rows[2]}", f"{rows[1]}\n{rows[3]}\n12  40 7") == [f"{rows[0]}\n{rows[2]}", f"{rows[1]}\n{rows[3]}"]
