@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from graphmatch.operators import verify as V
@@ -64,3 +66,30 @@ def test_extend_and_repair_give_valid_maximal_matchings(spark, inputs):
             assert is_valid_maximal(GRAPH, mine), (run, mine)
     kept = [(r.u, r.v) for r in ext if r.run_id == 2 and not r.added]
     assert kept == [(1, 2)]
+
+
+def test_addable_pairs_are_counted_without_listing_them(spark, monkeypatch):
+    draw = random.Random(3)
+    graphs = {g: {tuple(sorted(draw.sample(range(30), 2))) for _ in range(120)} | {(0, i) for i in range(1, 30)} for g in (1, 2)}
+    matchings = {}
+    for run in range(140):
+        used, chosen = set(), []
+        for u, v in draw.sample(sorted(graphs[run % 2 + 1]), draw.randrange(40)):
+            if not used & {u, v}:
+                used |= {u, v}
+                chosen.append((u, v))
+        matchings[run] = chosen
+    pairs = spark.createDataFrame([(r, i, u, v) for r, m in matchings.items() for i, (u, v) in enumerate(m)], "run_id bigint, line_no bigint, u bigint, v bigint")
+    runs = spark.createDataFrame([(r, r % 2 + 1) for r in matchings] + [(999, 7)], "run_id bigint, graph_id bigint")
+    graph = spark.createDataFrame([(g, u, v) for g, rows in graphs.items() for u, v in rows] + [(1, 4, 4)], "graph_id bigint, u bigint, v bigint")
+
+    def listed(*_):
+        raise AssertionError("every pair met every run")
+
+    monkeypatch.setattr(V, "_free_pairs", listed)
+    want = {999: 0}
+    for run, chosen in matchings.items():
+        used = {x for pair in chosen for x in pair}
+        want[run] = sum(not used & set(pair) for pair in graphs[run % 2 + 1])
+    got = V.is_maximal(pairs, runs, graph).collect()
+    assert {r.run_id: (r.n_addable, r.is_maximal) for r in got} == {run: (n, n == 0) for run, n in want.items()}
