@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from brute import greedy_sweep, is_valid_maximal, luby_rounds
 from conftest import edges_df
 from graphmatch.operators import matching as M
+from graphmatch.session import checkpoint_dir
 
 HAND_CASES = [
     # name, rows, greedy pairs, luby pairs
@@ -194,3 +196,17 @@ def test_shuffled_removal_path(spark):
     for g, rows in graphs.items():
         assert sorted((r.u, r.v) for r in greedy if r.graph_id == g) == greedy_sweep(rows)
         assert sorted((r.u, r.v, r.round_no) for r in luby if r.graph_id == g) == luby_rounds(rows)
+
+
+def test_rounds_replace_their_candidates_on_disk(spark):
+    pairs = spark.createDataFrame([(1, i, i + 1) for i in range(300)], "graph_id bigint, u bigint, v bigint")
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before, old = {p.name for p in folder.iterdir()}, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # every round then writes its candidates
+    try:
+        run = M.luby_from_pairs(pairs)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert run.rounds > 2
+    # The first candidates, and the pairs accepted in each round and in the empty one at the end.
+    assert len({p.name for p in folder.iterdir()} - before) <= run.rounds + 2
