@@ -1,7 +1,9 @@
 import random
+from pathlib import Path
 
 from brute import components
 from graphmatch.operators import components as C
+from graphmatch.session import checkpoint_dir
 
 
 def test_components_and_sides_match_bfs(spark):
@@ -34,3 +36,12 @@ def test_loop_makes_component_odd(spark):
     edges = spark.createDataFrame([(1, 1, 2), (1, 2, 2), (1, 7, 8)], "graph_id bigint, src bigint, dst bigint")
     sides = {r.id: r.side for r in C.bipartite_sides(edges).collect()}
     assert sides == {1: None, 2: None, 7: 0, 8: 1}
+
+
+def test_contraction_leaves_one_table_on_disk(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    chain = spark.createDataFrame([(1, i + 1, i) for i in range(200)], "graph_id bigint, a bigint, b bigint")
+    before = {p.name for p in folder.iterdir()}
+    stars = C.star_forest(chain)
+    assert {r.b for r in stars.collect()} == {0}
+    assert len({p.name for p in folder.iterdir()} - before) == 1
