@@ -1,8 +1,12 @@
 import random
+from collections import Counter
+from hashlib import md5
 
 import pytest
 
+from graphmatch.functions.keys import DEFAULT_SEED
 from graphmatch.operators import verify as V
+from graphmatch.operators.graph import degrees
 
 GRAPH = [(1, 2), (2, 3), (3, 4), (5, 5)]
 CASES = [
@@ -93,3 +97,42 @@ def test_addable_pairs_are_counted_without_listing_them(spark, monkeypatch):
         want[run] = sum(not used & set(pair) for pair in graphs[run % 2 + 1])
     got = V.is_maximal(pairs, runs, graph).collect()
     assert {r.run_id: (r.n_addable, r.is_maximal) for r in got} == {run: (n, n == 0) for run, n in want.items()}
+
+
+@pytest.mark.parametrize("bucketed", [False])
+def test_matchings_are_completed_without_listing_every_addable_pair(spark, monkeypatch, bucketed):
+    draw = random.Random(5)
+    graphs = {g: sorted({tuple(sorted(draw.sample(range(60), 2))) for _ in range(150)} | {(0, i) for i in range(1, 25)}) for g in (1, 2)}
+    matchings = {}
+    for run in range(80):
+        used, chosen = set(), []
+        for u, v in draw.sample(graphs[run % 2 + 1], draw.randrange(60)):
+            if not used & {u, v}:
+                used |= {u, v}
+                chosen.append((u, v))
+        matchings[run] = chosen
+    pairs = spark.createDataFrame([(r, i, u, v) for r, m in matchings.items() for i, (u, v) in enumerate(m)], "run_id bigint, line_no bigint, u bigint, v bigint")
+    runs = spark.createDataFrame([(r, r % 2 + 1) for r in matchings] + [(999, 7)], "run_id bigint, graph_id bigint")
+    edges = spark.createDataFrame([(g, u, v) for g, rows in graphs.items() for u, v in rows] + [(1, 4, 4)], "graph_id bigint, src bigint, dst bigint")
+    listed = V.addable_edges
+
+    def only_of_a_matching(taken, good, graph):
+        ends = [(r.graph_id, x) for r in graph.collect() for x in (r.u, r.v)]
+        assert len(ends) == len(set(ends)), "every pair met every run"
+        return listed(taken, good, graph)
+
+    monkeypatch.setattr(V, "addable_edges", only_of_a_matching)
+    got = V.extend_to_maximal(pairs, runs, V.graph_pairs(edges), degrees(edges), bucketed=bucketed).collect()
+    want = set()
+    for run, chosen in matchings.items():
+        rows = graphs[run % 2 + 1]
+        degree = Counter(x for pair in rows + [(4, 4)] * (run % 2 == 0) for x in pair)
+        rank = {x: n.bit_length() if bucketed else n for x, n in degree.items()}
+        used = {x for pair in chosen for x in pair}
+        want |= {(run, u, v, False) for u, v in chosen}
+        for u, v in sorted(rows, key=lambda p: (min(rank[p[0]], rank[p[1]]), md5(f"{DEFAULT_SEED}:{p[0]}:{p[1]}".encode()).hexdigest(), p)):
+            if not used & {u, v}:
+                used |= {u, v}
+                want.add((run, u, v, True))
+    assert len(got) == len(want)
+    assert set(map(tuple, got)) == want
