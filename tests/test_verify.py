@@ -99,7 +99,7 @@ def test_addable_pairs_are_counted_without_listing_them(spark, monkeypatch):
     assert {r.run_id: (r.n_addable, r.is_maximal) for r in got} == {run: (n, n == 0) for run, n in want.items()}
 
 
-@pytest.mark.parametrize("bucketed", [False])
+@pytest.mark.parametrize("bucketed", [False, True])
 def test_matchings_are_completed_without_listing_every_addable_pair(spark, monkeypatch, bucketed):
     draw = random.Random(5)
     graphs = {g: sorted({tuple(sorted(draw.sample(range(60), 2))) for _ in range(150)} | {(0, i) for i in range(1, 25)}) for g in (1, 2)}
