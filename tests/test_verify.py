@@ -136,3 +136,19 @@ def test_matchings_are_completed_without_listing_every_addable_pair(spark, monke
                 want.add((run, u, v, True))
     assert len(got) == len(want)
     assert set(map(tuple, got)) == want
+
+
+def test_repaired_matchings_are_completed_without_listing_every_addable_pair(spark, inputs, monkeypatch):
+    pairs, runs, graph = inputs
+    edges = spark.createDataFrame([(1, a, b) for a, b in GRAPH], "graph_id bigint, src bigint, dst bigint")
+    listed = V.addable_edges
+
+    def only_of_a_matching(taken, good, rows):
+        ends = [x for r in rows.collect() for x in (r.u, r.v)]
+        assert len(ends) == len(set(ends)), "every pair met every run"
+        return listed(taken, good, rows)
+
+    monkeypatch.setattr(V, "addable_edges", only_of_a_matching)
+    bad = runs.where("run_id in (5, 7)")
+    got = {tuple(r) for r in V.repair_matching(pairs, bad, graph, degrees(edges)).collect()}
+    assert got == {(5, 1, 2, False), (5, 3, 4, False), (7, 1, 2, True), (7, 3, 4, False)}
