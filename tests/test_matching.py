@@ -1,4 +1,5 @@
 import random
+from hashlib import md5
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brute import greedy_sweep, is_valid_maximal, luby_rounds
 from conftest import edges_df
+from graphmatch.operators import graph as G
 from graphmatch.operators import matching as M
 from graphmatch.session import checkpoint_dir
 
@@ -210,3 +212,16 @@ def test_rounds_replace_their_candidates_on_disk(spark):
     assert run.rounds > 2
     # The first candidates, and the pairs accepted in each round and in the empty one at the end.
     assert len({p.name for p in folder.iterdir()} - before) <= run.rounds + 2
+
+
+def test_proposals_are_found_without_sorting_pairs(spark):
+    rows = [(1, 2), (2, 1), (1, 2), (2, 3), (3, 3), (3, 4), (4, 1)]
+    best = G.best_incident_edge(edges_df(spark, rows), seed=42)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan
+    scores = {(u, v): md5(f"42:0:{u}:{v}".encode()).hexdigest() for u, v in {tuple(sorted(p)) for p in rows if p[0] != p[1]}}
+    want = set()
+    for x in range(1, 5):
+        score, pair = max((s, p) for p, s in scores.items() if x in p)
+        want.add((1, x, sum(pair) - x, score))
+    assert set(map(tuple, best.collect())) == want
