@@ -45,3 +45,11 @@ def test_contraction_leaves_one_table_on_disk(spark):
     stars = C.star_forest(chain)
     assert {r.b for r in stars.collect()} == {0}
     assert len({p.name for p in folder.iterdir()} - before) == 1
+
+
+def test_sides_follow_odd_and_even_links(spark):
+    links = [(1, 2, 1), (2, 3, 0), (3, 4, 1), (4, 1, 0), (5, 6, 0), (6, 7, 1), (7, 5, 0), (8, 8, 0), (9, 9, 1), (10, 11, 0), (10, 11, 1)]
+    found = C.contract(spark.createDataFrame([(1, *link) for link in links], "graph_id bigint, x bigint, y bigint, odd int"))
+    sides = {1: (1, 0), 2: (1, 1), 3: (1, 1), 4: (1, 0), 8: (8, 0)}
+    sides |= {5: (5, None), 6: (5, None), 7: (5, None), 9: (9, None), 10: (10, None), 11: (10, None)}
+    assert {r.id: (r.component, r.side) for r in found.collect()} == sides
